@@ -98,3 +98,8 @@ def scan_retail_table(spark: SparkSession, source: "str | RetailTables", name: s
     if isinstance(source, RetailTables):
         return source.table(name)
     return read_table(spark, source, name)
+
+
+SCAN_RETAIL_TABLE_SQL = """
+SELECT sale_id, sale_date, store_id, product_id, quantity FROM store_sales
+"""
