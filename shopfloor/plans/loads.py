@@ -6,6 +6,7 @@ Appends are written to a load target folder with four parts, each partitioned by
                  and, when rejected, the reason;
 * ``rows``       the rows appended to the table;
 * ``quarantine`` rejected lines with their original text and reason;
+* ``pending``    (claims only) claims waiting for their sale to be loaded;
 * ``batches``    the hourly batch ids the load covered, written last as its commit mark.
 
 Readers only see loads whose ``batches`` part exists, so a load that stops half-way is
@@ -15,6 +16,7 @@ nothing. Every step reads what the previous step wrote, which also cuts lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,12 +28,12 @@ from shopfloor.operators.audits import length_audit, not_null_audit, violations_
 from shopfloor.operators.conform import conform_sale_lines
 from shopfloor.operators.dedupe import first_per_key
 from shopfloor.operators.joins import keys_present
-from shopfloor.schema import RETAIL_TABLES, STORE_SALES, WARRANTY_CLAIMS, TableSpec, field_metadata
+from shopfloor.schema import CLAIM_FEED, RETAIL_TABLES, STORE_SALES, WARRANTY_CLAIMS, TableSpec, field_metadata
 from shopfloor.sources.feeds import read_claim_feed, read_sale_feed
 from shopfloor.sources.tables import RetailTables, as_tables, read_retail_tables
 from shopfloor.storage import new_location, quote, replace_table, run_id
 
-APPENDED, KNOWN, REJECTED = "appended", "known", "rejected"
+APPENDED, KNOWN, REJECTED, PENDING = "appended", "known", "rejected", "pending"
 
 
 # --------------------------------------------------------------------------- tables
@@ -161,6 +163,8 @@ class LoadTarget:
             "rows": self.table.schema,
             "batches": T.StructType([T.StructField("batch_id", T.LongType())]),
         }
+        if self.kind == "claim":
+            empty["pending"] = CLAIM_FEED.schema
         for part, schema in empty.items():
             spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.part(part)}/load=0-empty")
 
@@ -187,6 +191,16 @@ class LoadTarget:
     def load_rows(self, spark: SparkSession, load: str) -> DataFrame:
         return spark.read.schema(self.table.schema).parquet(f"{self.part('rows')}/load={load}")
 
+    def pending(self, spark: SparkSession) -> DataFrame:
+        """Claims still waiting for their sale: the pending part of the latest committed load."""
+        latest = self.committed(spark).agg(F.max("load").alias("load"))
+        pending = self.read(spark, "pending", CLAIM_FEED.schema)
+        return pending.join(F.broadcast(latest), "load", "left_semi").select(*CLAIM_FEED.column_names)
+
+    def derived(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
+        """A per-load derived part, over committed loads only."""
+        return self.committed_part(spark, part, schema)
+
     def has_committed(self, spark: SparkSession, load_prefix: str) -> bool:
         return self.committed(spark).where(F.col("load").startswith(load_prefix)).limit(1).count() > 0
 
@@ -228,41 +242,74 @@ def classify_sale_lines(feed: DataFrame, t: RetailTables, loaded_sales: DataFram
         *[c for c in typed.columns if not c.startswith("_") and c != "accepted"],
         reason.alias("reason"),
         F.col("_known").alias("known"),
+        F.lit(False).alias("waiting"),
     )
 
 
 def classify_claim_lines(
-    feed: DataFrame, t: RetailTables, loaded_claims: DataFrame | None, parents: DataFrame | None
+    feed: DataFrame,
+    t: RetailTables,
+    loaded_claims: DataFrame | None,
+    parents: DataFrame | None,
+    wait_for_sales: bool = False,
 ) -> DataFrame:
-    """Each claim line given a rejection reason (or NULL); ``parents`` None switches the sale check off."""
-    lines = feed
-    existing = t.claims.select("claim_id")
-    if loaded_claims is not None:
-        existing = existing.unionByName(loaded_claims.select("claim_id"))
-    lines = _flag_present(lines, keys_present(existing, lines, "claim_id"), "claim_id", "_known")
+    """Each claim line given a rejection reason (or NULL), a known flag and a waiting flag.
+
+    A claim id already in the warranty export is rejected; one appended by an earlier
+    load is known and dropped. ``parents`` None switches the sale check off; with
+    ``wait_for_sales`` a claim whose sale is not loaded yet waits instead of being rejected.
+    """
+    lines = _flag_present(feed, keys_present(t.claims, feed, "claim_id"), "claim_id", "_exported")
+    loaded = loaded_claims.select("claim_id") if loaded_claims is not None else t.claims.select("claim_id").limit(0)
+    lines = _flag_present(lines, keys_present(loaded, lines, "claim_id"), "claim_id", "_known")
     checks = [
         (_length_over("claim_id", 50), "claim_id_too_long"),
         (_length_over("sale_id", 50), "sale_id_too_long"),
         (_length_over("repair_status", 50), "repair_status_too_long"),
-        (F.col("_known"), "known_claim_id"),
+        (F.col("_exported"), "known_claim_id"),
     ]
+    waiting = F.lit(False)
     if parents is not None:
         lines = _flag_present(lines, keys_present(parents, lines, "sale_id"), "sale_id", "_parent")
-        checks.append((F.col("sale_id").isNotNull() & ~F.col("_parent"), "unknown_sale"))
-    return lines.select(*[c for c in feed.columns], _first_reason(*checks).alias("reason"), F.lit(False).alias("known"))
+        orphan = F.col("sale_id").isNotNull() & ~F.col("_parent")
+        if wait_for_sales:
+            waiting = orphan
+        else:
+            checks.append((orphan, "unknown_sale"))
+    reason = _first_reason(*checks)
+    return lines.select(
+        *feed.columns,
+        reason.alias("reason"),
+        F.col("_known").alias("known"),
+        (reason.isNull() & waiting).alias("waiting"),
+    )
 
 
 def commit_load(
-    spark: SparkSession, target: LoadTarget, classified: DataFrame, key: str, order: list[str], load: str
+    spark: SparkSession,
+    target: LoadTarget,
+    classified: DataFrame,
+    key: str,
+    order: list[str],
+    load: str,
+    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> str:
-    """Write one load: outcome per line, appended rows, quarantine, then the batch commit mark."""
+    """Write one load: outcome per line, appended rows, quarantine, then the batch commit mark.
+
+    ``derived`` maps a part name to a function of the appended rows; each result is
+    written with the load before the commit mark, so incremental aggregates kept beside
+    the table commit together with it.
+    """
     stage = f"{target.part('staged')}/load={load}"
     classified.withColumn("line_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
-    candidates = staged.where(F.col("reason").isNull() & ~F.col("known"))
+    candidates = staged.where(F.col("reason").isNull() & ~F.col("known") & ~F.col("waiting"))
     winners = first_per_key(candidates, key, order + ["line_id"]).select("line_id").withColumn("_won", F.lit(True))
     outcome = (
-        F.when(F.col("reason").isNotNull(), F.lit(REJECTED)).when(F.col("_won"), F.lit(APPENDED)).otherwise(F.lit(KNOWN))
+        F.when(F.col("reason").isNotNull(), F.lit(REJECTED))
+        .when(F.col("waiting"), F.lit(PENDING))
+        .when(F.col("_won"), F.lit(APPENDED))
+        .otherwise(F.lit(KNOWN))
     )
     schema = LINE_SCHEMAS[target.kind]
     lines = staged.join(winners, "line_id", "left").select(
@@ -271,13 +318,21 @@ def commit_load(
     lines_path = f"{target.part('lines')}/load={load}"
     lines.write.mode("errorifexists").parquet(lines_path)
     written = spark.read.schema(schema).parquet(lines_path)
+    rows_path = f"{target.part('rows')}/load={load}"
     written.where(F.col("outcome") == APPENDED).select(*target.table.column_names).write.mode("errorifexists").parquet(
-        f"{target.part('rows')}/load={load}"
+        rows_path
     )
     quarantine_cols = [c for c in schema.fieldNames() if c not in ("line_id", "outcome")]
     written.where(F.col("outcome") == REJECTED).select(*quarantine_cols).write.mode("errorifexists").parquet(
         f"{target.part('quarantine')}/load={load}"
     )
+    if target.kind == "claim":
+        written.where(F.col("outcome") == PENDING).select(*CLAIM_FEED.column_names).write.mode("errorifexists").parquet(
+            f"{target.part('pending')}/load={load}"
+        )
+    appended = spark.read.schema(target.table.schema).parquet(rows_path)
+    for part, derive in (derived or {}).items():
+        derive(appended).write.mode("errorifexists").parquet(f"{target.part(part)}/load={load}")
     written.select("batch_id").distinct().write.mode("errorifexists").parquet(f"{target.part('batches')}/load={load}")
     return load
 
@@ -287,13 +342,24 @@ def _unloaded(feed: DataFrame, target: LoadTarget, spark: SparkSession) -> DataF
 
 
 def load_sale_lines(
-    spark: SparkSession, t: RetailTables, feed: DataFrame, target: LoadTarget, load: str | None = None
+    spark: SparkSession,
+    t: RetailTables,
+    feed: DataFrame,
+    target: LoadTarget,
+    load: str | None = None,
+    skip_loaded_batches: bool = True,
+    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> str:
-    """Append the sale lines of batches not loaded yet into ``target``; returns the load id."""
+    """Append the sale lines of ``feed`` into ``target``; returns the load id.
+
+    Batch loads skip hourly batches already committed; a stream, whose micro-batches may
+    split an hourly batch, relies on its own epoch bookkeeping instead.
+    """
     target.ensure(spark)
     load = load or run_id()
-    classified = classify_sale_lines(_unloaded(feed, target, spark), t, target.rows(spark))
-    return commit_load(spark, target, classified, "sale_id", SALE_ORDER, load)
+    lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
+    classified = classify_sale_lines(lines, t, target.rows(spark))
+    return commit_load(spark, target, classified, "sale_id", SALE_ORDER, load, derived)
 
 
 def load_claim_lines(
@@ -303,12 +369,16 @@ def load_claim_lines(
     target: LoadTarget,
     parents: DataFrame | None,
     load: str | None = None,
+    skip_loaded_batches: bool = True,
+    wait_for_sales: bool = False,
+    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> str:
-    """Append the claims of batches not loaded yet into ``target``; returns the load id."""
+    """Append the claims of ``feed`` into ``target``; returns the load id."""
     target.ensure(spark)
     load = load or run_id()
-    classified = classify_claim_lines(_unloaded(feed, target, spark), t, target.rows(spark), parents)
-    return commit_load(spark, target, classified, "claim_id", CLAIM_ORDER, load)
+    lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
+    classified = classify_claim_lines(lines, t, target.rows(spark), parents, wait_for_sales)
+    return commit_load(spark, target, classified, "claim_id", CLAIM_ORDER, load, derived)
 
 
 def conform_sale_feed(spark: SparkSession, source: str, quarantine_location: str | None = None) -> DataFrame:
