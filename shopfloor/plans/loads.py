@@ -273,7 +273,16 @@ def classify_claim_lines(
         lines = _flag_present(lines, keys_present(parents, lines, "sale_id"), "sale_id", "_parent")
         orphan = F.col("sale_id").isNotNull() & ~F.col("_parent")
         if wait_for_sales:
-            waiting = orphan
+            # Every line of a claim id waits while one of its lines waits for its sale, so
+            # the earliest line still wins once the sale arrives, as in a batch load.
+            reason_so_far = _first_reason(*checks)
+            blocked = (
+                lines.where(reason_so_far.isNull())
+                .groupBy("claim_id")
+                .agg(F.max(orphan.cast("int")).alias("_blocked"))
+            )
+            lines = lines.join(blocked, "claim_id", "left")
+            waiting = F.coalesce(F.col("_blocked") == 1, F.lit(False))
         else:
             checks.append((orphan, "unknown_sale"))
     reason = _first_reason(*checks)
