@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopfloor.operators.star import sales_at_grain
 from shopfloor.sources.tables import RetailTables, as_tables
 
 
@@ -27,15 +28,14 @@ def monthly_category_units(t: RetailTables, until: dt.date | None = None) -> Dat
     sales = t.sales.where(F.col("sale_date").isNotNull())
     if until is not None:
         sales = sales.where(F.col("sale_date") < F.lit(until))
-    per_product = sales.groupBy("product_id", F.trunc("sale_date", "MM").alias("month")).agg(
-        F.sum("quantity").alias("units")
-    )
-    cats = t.dim("products").select("product_id", "category_id").join(
-        t.dim("categories").select("category_id", "category_name"), "category_id"
+    joined = sales_at_grain(
+        t,
+        [F.trunc("sale_date", "MM").alias("month")],
+        {"products": (["category_id"], "inner"), "categories": (["category_name"], "inner")},
+        sales=sales,
     )
     observed = (
-        per_product.join(cats, "product_id")
-        .groupBy("category_id", "category_name", "month")
+        joined.groupBy("category_id", "category_name", "month")
         .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
     )
     # Calendar bounds over the grid of categories and months: dimension-sized rows.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.audits import foreign_key_audit, length_audit, not_null_audit, primary_key_audit
+from shopfloor.operators.star import sales_at_grain
 from shopfloor.plans.warranty import claim_sale_pairs
 from shopfloor.schema import RETAIL_TABLES, SPECS
 from shopfloor.sources.tables import RetailTables, as_tables
@@ -87,13 +88,10 @@ def date_order_audit(spark: SparkSession, source: "str | RetailTables") -> DataF
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("claim_before_sale").alias("check_name"), "n_rows")
     )
-    daily = t.sales.where(F.col("sale_date").isNotNull()).groupBy("product_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     early_sales = (
-        daily.join(t.dim("products").select("product_id", "launch_date"), "product_id")
+        sales_at_grain(t, [F.col("sale_date")], {"products": (["launch_date"], "inner")})
         .where(F.col("sale_date") < F.col("launch_date"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
+        .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
         .select(F.lit("sale_before_launch").alias("check_name"), "n_rows")
     )
     return early_claims.unionByName(early_sales)

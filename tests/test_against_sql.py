@@ -46,3 +46,32 @@ def test_every_registered_sql_is_covered():
 def test_duckdb_reads_tables():
     _, rows = duckdb_rows(data_dir("sf0.001"), "SELECT COUNT(*) FROM store_sales")
     assert rows[0][0] > 0
+
+
+ANALYTIC_CASES = [c for c in CASES if c[0] in (stores, products, trends, warranty, quality)]
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("module,name,sql", ANALYTIC_CASES, ids=[c[1] for c in ANALYTIC_CASES])
+def test_same_result_when_nothing_is_broadcast(spark, no_broadcast, module, name, sql):
+    """Dimensions too large to broadcast: pre-aggregated, shuffled joins give the same rows."""
+    from shopfloor.sources.tables import read_retail_tables
+
+    folder = data_dir("odd")
+    tables = read_retail_tables(spark, folder, broadcast_max_rows=0)
+    df = getattr(module, name)(spark, tables)
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(df, folder, sql, rel=1e-9)
