@@ -15,6 +15,10 @@ from shopfloor.storage import new_location, replace_table
 
 CLUSTER_COLUMNS = ("product_id", "store_id", "sale_date", "quantity")
 
+# Parquet bloom filters on product_id let a product look-up skip row groups of the
+# store-and-date layout, whose min/max statistics on product_id are not selective.
+PRODUCT_BLOOM_FILTER = {"parquet.bloom.filter.enabled#product_id": "true"}
+
 
 def build_sales_enriched(t: RetailTables) -> DataFrame:
     """Every sale row with store, product and category attributes and its revenue; no row dropped."""
@@ -152,7 +156,10 @@ def cluster_sales_by_column(
         raise ValueError(f"column must be one of {CLUSTER_COLUMNS}, not {column!r}")
     t = as_tables(spark, source)
     location = location or new_location(spark, f"sales_by_{column}")
-    cluster_by(t.sales, column).write.mode("errorifexists").parquet(location)
+    writer = cluster_by(t.sales, column).write.mode("errorifexists")
+    if column != "product_id":
+        writer = writer.options(**PRODUCT_BLOOM_FILTER)
+    writer.parquet(location)
     return _read_back(spark, location)
 
 
@@ -170,7 +177,9 @@ def cluster_sales_by_store_date(
     """Copy the sales table as a new table laid out by store, then date; return it read back."""
     t = as_tables(spark, source)
     location = location or new_location(spark, "sales_by_store_date")
-    replace_table(spark, cluster_by(t.sales, "store_id", "sale_date"), table_name, location)
+    replace_table(
+        spark, cluster_by(t.sales, "store_id", "sale_date"), table_name, location, options=PRODUCT_BLOOM_FILTER
+    )
     return _read_back(spark, location)
 
 

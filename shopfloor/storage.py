@@ -39,7 +39,9 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return f"{warehouse_root(spark)}/shopfloor/{kind}/run-{run_id()}"
 
 
-def replace_table(spark: SparkSession, df: DataFrame, qualified_name: str, location: str) -> DataFrame:
+def replace_table(
+    spark: SparkSession, df: DataFrame, qualified_name: str, location: str, options: dict[str, str] | None = None
+) -> DataFrame:
     """Write ``df`` to ``location`` and point the external table ``qualified_name`` at it.
 
     An existing external entry of that name is unregistered first (its files stay);
@@ -53,7 +55,8 @@ def replace_table(spark: SparkSession, df: DataFrame, qualified_name: str, locat
         if (table.tableType or "").upper() != "EXTERNAL":
             raise ValueError(f"{qualified_name} is a managed table; refusing to replace it")
         spark.sql(f"DROP TABLE {quote(qualified_name)}")
-    df.write.format("parquet").mode("errorifexists").option("path", location).saveAsTable(qualified_name)
+    writer = df.write.format("parquet").mode("errorifexists").option("path", location).options(**(options or {}))
+    writer.saveAsTable(qualified_name)
     return spark.table(qualified_name)
 
 
