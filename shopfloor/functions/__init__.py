@@ -9,7 +9,7 @@ from shopfloor.functions.dates import (
     weekday_name,
 )
 from shopfloor.functions.numeric import half_up_ratio, revenue
-from shopfloor.functions.text import parse_iso_date, parse_int32, strip_space
+from shopfloor.functions.text import parse_decimal_number, parse_int32, parse_int64, parse_iso_date, strip_space
 
 __all__ = [
     "add_months_to",
@@ -22,5 +22,7 @@ __all__ = [
     "revenue",
     "parse_iso_date",
     "parse_int32",
+    "parse_int64",
+    "parse_decimal_number",
     "strip_space",
 ]

@@ -122,3 +122,20 @@ def test_load_retail_tables_rerun_replaces(spark):
     second = {r["table_name"]: r["n_rows"] for r in loads.load_retail_tables(spark, folder, namespace="retail_test").collect()}
     assert first == second and first["store_sales"] > 0
     assert spark.table("retail_test.stores").schema["store_id"].metadata.get("max_length") == 5
+
+
+def test_conform_types_on_text_sales(spark):
+    # Made-up text export of the edge fixture's sales, two values broken on purpose.
+    from shopfloor.operators.conform import conform_types
+    from shopfloor.schema import STORE_SALES
+    from tests.edge_fixture import SALES
+
+    text = [(s[0], str(s[1]), s[2], s[3], str(s[4])) for s in SALES]
+    text[0] = ("X1", "2023-02-30", "S1", "P1", "2")
+    text[1] = ("X2", "2023-08-01", "S1", "P1", "three")
+    df = spark.createDataFrame(text, "sale_id string, sale_date string, store_id string, product_id string, quantity string")
+    typed = conform_types(df, STORE_SALES)
+    assert typed.where("accepted").count() == 6
+    rejected = {r["sale_id"]: (r["sale_date_text"], r["quantity_text"]) for r in typed.where("NOT accepted").collect()}
+    assert rejected == {"X1": ("2023-02-30", "2"), "X2": ("2023-08-01", "three")}
+    assert dict(typed.dtypes)["sale_date"] == "date" and dict(typed.dtypes)["quantity"] == "int"
