@@ -65,13 +65,15 @@ def no_broadcast(spark):
             spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("max_rows", [0, 20])
 @pytest.mark.parametrize("module,name,sql", ANALYTIC_CASES, ids=[c[1] for c in ANALYTIC_CASES])
-def test_same_result_when_nothing_is_broadcast(spark, no_broadcast, module, name, sql):
-    """Dimensions too large to broadcast: pre-aggregated, shuffled joins give the same rows."""
+def test_same_result_when_dimensions_are_large(spark, no_broadcast, module, name, sql, max_rows):
+    """No dimension (0) or only stores and categories (20 rows) broadcast: same rows."""
     from shopfloor.sources.tables import read_retail_tables
 
     folder = data_dir("odd")
-    tables = read_retail_tables(spark, folder, broadcast_max_rows=0)
+    tables = read_retail_tables(spark, folder, broadcast_max_rows=max_rows)
     df = getattr(module, name)(spark, tables)
-    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    if max_rows == 0:
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
     assert_matches_sql(df, folder, sql, rel=1e-9)
