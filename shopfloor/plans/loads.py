@@ -175,7 +175,7 @@ class LoadTarget:
         return spark.read.schema(_with_load(schema)).parquet(self.part(part))
 
     def committed_part(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
-        return self.read(spark, part, schema).join(F.broadcast(self.committed(spark)), "load", "left_semi")
+        return self.read(spark, part, schema).join(self.committed(spark), "load", "left_semi")
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """Every row appended by a committed load."""
@@ -193,7 +193,7 @@ class LoadTarget:
 
     def pending(self, spark: SparkSession) -> DataFrame:
         """Claims still waiting for their sale: the pending part of the latest committed load."""
-        latest = self.committed(spark).agg(F.max("load").alias("load"))
+        latest = self.committed(spark).agg(F.max("load").alias("load"))  # one row
         pending = self.read(spark, "pending", CLAIM_FEED.schema)
         return pending.join(F.broadcast(latest), "load", "left_semi").select(*CLAIM_FEED.column_names)
 
@@ -347,7 +347,7 @@ def commit_load(
 
 
 def _unloaded(feed: DataFrame, target: LoadTarget, spark: SparkSession) -> DataFrame:
-    return feed.join(F.broadcast(target.loaded_batches(spark)), "batch_id", "left_anti")
+    return feed.join(target.loaded_batches(spark), "batch_id", "left_anti")
 
 
 def load_sale_lines(

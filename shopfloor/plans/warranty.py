@@ -455,3 +455,63 @@ def claim_delay_quantiles(spark: SparkSession, source: "str | RetailTables", acc
         F.percentile_approx("delay", 0.5, accuracy).alias("p50_days"),
         F.percentile_approx("delay", 0.9, accuracy).alias("p90_days"),
     )
+
+
+def claims_on_recent_launches_total(
+    spark: SparkSession, source: "str | RetailTables", as_of: dt.date = DEFAULT_AS_OF, years: int = 2
+) -> DataFrame:
+    """One total of claims on products launched in the look-back window (all names together)."""
+    per_name = claims_on_recent_launches(spark, source, as_of, years)
+    return per_name.agg(F.coalesce(F.sum("claims"), F.lit(0)).cast("long").alias("claims"))
+
+
+CLAIMS_ON_RECENT_LAUNCHES_TOTAL_SQL = """
+SELECT CAST(COUNT(w.claim_id) AS BIGINT) AS claims
+FROM warranty_claims w JOIN store_sales s ON w.sale_id = s.sale_id
+JOIN products p ON s.product_id = p.product_id
+WHERE p.launch_date > DATE '2023-01-01'
+"""
+
+
+def store_claim_rate_trend(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
+    """Per store and month of sale: units sold, claims on those sales, claims per 100 units.
+
+    Shows whether a store's repair rate is rising. Sales must match a store and carry a
+    date; a claim counts in the month its sale was made.
+    """
+    t = as_tables(spark, source)
+    dated = t.sales.where(F.col("sale_date").isNotNull())
+    month = F.trunc("sale_date", "MM").alias("month")
+    units = dated.groupBy("store_id", month).agg(F.sum("quantity").alias("units"))
+    claims = (
+        claim_sale_pairs(t, [], ["store_id", "sale_date"], sales=dated)
+        .groupBy("store_id", F.trunc("sale_date", "MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_claims"))
+    )
+    joined = units.join(claims, ["store_id", "month"], "left").join(
+        t.dim("stores").select("store_id"), "store_id", "left_semi"
+    )
+    n_claims = F.coalesce(F.col("n_claims"), F.lit(0)).cast("long")
+    return joined.select(
+        "store_id",
+        "month",
+        "units",
+        n_claims.alias("n_claims"),
+        F.when(F.col("units") > 0, half_up_ratio(n_claims, F.col("units"))).alias("claims_per_100_units"),
+    )
+
+
+STORE_CLAIM_RATE_TREND_SQL = f"""
+WITH u AS (
+  SELECT s.store_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS month, SUM(s.quantity) AS units
+  FROM store_sales s WHERE s.sale_date IS NOT NULL AND s.store_id IN (SELECT store_id FROM stores)
+  GROUP BY ALL
+), c AS (
+  SELECT s.store_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS month, COUNT(*) AS n
+  FROM warranty_claims w JOIN store_sales s ON w.sale_id = s.sale_id WHERE s.sale_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT u.store_id, u.month, CAST(u.units AS BIGINT) AS units, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_claims,
+       CASE WHEN u.units > 0 THEN {half_up_sql("COALESCE(c.n, 0)", "u.units")} END AS claims_per_100_units
+FROM u LEFT JOIN c ON u.store_id = c.store_id AND u.month = c.month
+"""
