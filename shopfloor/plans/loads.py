@@ -397,7 +397,17 @@ def conform_sale_feed(spark: SparkSession, source: str, quarantine_location: str
     typed.where(~F.col("accepted")).withColumn("reason", F.lit("type")).write.mode("errorifexists").parquet(
         quarantine_location
     )
-    return typed.select("batch_id", "received_at", "sale_id", "sale_date", "store_id", "product_id", "quantity", "accepted")
+    # The feed stores arrival times without a zone; reported as Spark timestamps in the session zone.
+    return typed.select(
+        "batch_id",
+        F.col("received_at").cast("timestamp").alias("received_at"),
+        "sale_id",
+        "sale_date",
+        "store_id",
+        "product_id",
+        "quantity",
+        "accepted",
+    )
 
 
 CONFORM_SALE_FEED_SQL = r"""
