@@ -41,3 +41,13 @@ def test_add_months_matches_spark(spark):
 def test_month_diff_counts_boundaries(spark):
     df = spark.createDataFrame([(dt.date(2023, 1, 31), dt.date(2023, 8, 1))], "a date, b date")
     assert df.select(month_diff(F.col("a"), F.col("b"))).first()[0] == 7
+
+
+def test_scale_settings_grow_with_volume():
+    from shopfloor.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    small = scale_settings(50 * 1024**2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 102400 or int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
