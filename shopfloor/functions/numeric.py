@@ -15,7 +15,8 @@ def revenue(quantity: Column, price: Column) -> Column:
 def half_up_ratio(numerator: Column, denominator: Column, factor: int = 100, scale: int = 2) -> Column:
     """``factor * numerator / denominator`` for integer columns, rounded half away from zero.
 
-    The result is a ``decimal(10, scale)``; it is NULL when the denominator is 0 or NULL.
+    The result is a ``decimal(10, scale)``; it is NULL when the denominator is 0 or NULL,
+    and when the ratio does not fit that type (one absurd group must not abort a run).
     The rounding is done in whole numbers, so it is exact for any count: with
     ``a = 2 * |n| * factor * 10**scale + |d|`` and ``b = 2 * |d|``, the rounded value in
     units of ``10**-scale`` is ``floor(a / b)``, computed as ``(a - a mod b) / b``.
@@ -28,7 +29,7 @@ def half_up_ratio(numerator: Column, denominator: Column, factor: int = 100, sca
     whole = (a - F.pmod(a, b)).cast(T.DecimalType(38, 0)) / b.cast(T.DecimalType(38, 0))
     signed = F.when(F.signum(n) * F.signum(d) < 0, -whole).otherwise(whole)
     scaled = signed / F.lit(10**scale).cast(T.DecimalType(38, 0))
-    return F.when(d != 0, scaled.cast(T.DecimalType(10, scale)))
+    return F.when(d != 0, scaled.try_cast(T.DecimalType(10, scale)))
 
 
 def half_up_sql(numerator: str, denominator: str, factor: int = 100, scale: int = 2) -> str:

@@ -17,7 +17,8 @@ def expected_ratio(n, d, factor=100):
         return None
     q = Fraction(factor * n, d)
     sign = -1 if q < 0 else 1
-    return sign * (Decimal(abs(q.numerator)) / Decimal(q.denominator)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    value = sign * (Decimal(abs(q.numerator)) / Decimal(q.denominator)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return value if abs(value) < Decimal(10) ** 8 else None  # outside decimal(10,2)
 
 
 @settings(max_examples=25, deadline=None)
