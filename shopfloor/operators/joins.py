@@ -18,12 +18,23 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_RO
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def keys_present(big: DataFrame, candidates: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def keys_present(
+    big: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    small: bool | None = None,
+) -> DataFrame:
     """The distinct candidate keys that also occur in ``big``.
 
     Used by loads to look up a small batch of new ids in a large table: when the
     candidate set is proven small it is broadcast, so the large table is filtered where
-    it is read instead of being shuffled.
+    it is read instead of being shuffled. ``small`` passes a proof made by the caller
+    (for instance a count of the rows the candidates come from); None counts here.
     """
     wanted = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-    return big.select(key).join(broadcast_if_bounded(wanted, max_rows), key, "left_semi").distinct()
+    if small is None:
+        wanted = broadcast_if_bounded(wanted, max_rows)
+    elif small:
+        wanted = F.broadcast(wanted)
+    return big.select(key).join(wanted, key, "left_semi").distinct()

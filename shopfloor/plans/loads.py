@@ -2,6 +2,8 @@
 
 Appends are written to a load target folder with four parts, each partitioned by load:
 
+* ``incoming``   the lines of the load as received (typed), numbered;
+* ``staged``     the same lines with their checks;
 * ``lines``      every feed line of the load with its outcome (appended, known, rejected)
                  and, when rejected, the reason;
 * ``rows``       the rows appended to the table;
@@ -20,6 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +30,10 @@ from pyspark.sql import types as T
 from shopfloor.operators.audits import length_audit, not_null_audit, violations_found
 from shopfloor.operators.conform import conform_sale_lines
 from shopfloor.operators.dedupe import first_per_key
-from shopfloor.operators.joins import keys_present
+from shopfloor.operators.joins import has_at_most, keys_present
 from shopfloor.schema import CLAIM_FEED, RETAIL_TABLES, STORE_SALES, WARRANTY_CLAIMS, TableSpec, field_metadata
 from shopfloor.sources.feeds import read_claim_feed, read_sale_feed
-from shopfloor.sources.tables import RetailTables, as_tables, read_retail_tables
+from shopfloor.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, RetailTables, as_tables, read_retail_tables
 from shopfloor.storage import new_location, quote, replace_table, run_id
 
 APPENDED, KNOWN, REJECTED, PENDING = "appended", "known", "rejected", "pending"
@@ -156,23 +159,18 @@ class LoadTarget:
     def part(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def ensure(self, spark: SparkSession) -> None:
-        """Lay down an empty committed load so every part can be read from the start."""
-        empty = {
-            "lines": LINE_SCHEMAS[self.kind],
-            "rows": self.table.schema,
-            "batches": T.StructType([T.StructField("batch_id", T.LongType())]),
-        }
-        if self.kind == "claim":
-            empty["pending"] = CLAIM_FEED.schema
-        for part, schema in empty.items():
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.part(part)}/load=0-empty")
-
     def committed(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "batches", T.StructType([T.StructField("batch_id", T.LongType())])).select("load").distinct()
 
     def read(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
-        return spark.read.schema(_with_load(schema)).parquet(self.part(part))
+        """One part of the target, every load; a part never written reads as empty."""
+        full = _with_load(schema)
+        try:
+            return spark.read.schema(full).parquet(self.part(part))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], full)
 
     def committed_part(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
         return self.read(spark, part, schema).join(self.committed(spark), "load", "left_semi")
@@ -220,11 +218,16 @@ def _flag_present(df: DataFrame, present: DataFrame, key: str, flag: str) -> Dat
     return df.join(present.select(key).withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
 
 
-def classify_sale_lines(feed: DataFrame, t: RetailTables, loaded_sales: DataFrame | None) -> DataFrame:
-    """Each sale line typed and given a rejection reason (or NULL) and a known-key flag."""
-    typed = conform_sale_lines(feed)
-    typed = _flag_present(typed, keys_present(t.stores, typed, "store_id"), "store_id", "_store_ok")
-    typed = _flag_present(typed, keys_present(t.products, typed, "product_id"), "product_id", "_product_ok")
+def classify_sale_lines(
+    typed: DataFrame, t: RetailTables, loaded_sales: DataFrame | None, small: bool | None = None
+) -> DataFrame:
+    """Typed sale lines given a rejection reason (or NULL) and a known-key flag.
+
+    ``small`` says the lines are proven few enough to broadcast their key sets; None
+    measures each key set instead.
+    """
+    typed = _flag_present(typed, keys_present(t.stores, typed, "store_id", small=small), "store_id", "_store_ok")
+    typed = _flag_present(typed, keys_present(t.products, typed, "product_id", small=small), "product_id", "_product_ok")
     reason = _first_reason(
         (~F.col("accepted"), "type"),
         (F.col("sale_id").isNull() | (F.col("sale_id") == ""), "missing_sale_id"),
@@ -237,7 +240,7 @@ def classify_sale_lines(feed: DataFrame, t: RetailTables, loaded_sales: DataFram
     existing = t.sales.select("sale_id")
     if loaded_sales is not None:
         existing = existing.unionByName(loaded_sales.select("sale_id"))
-    typed = _flag_present(typed, keys_present(existing, typed, "sale_id"), "sale_id", "_known")
+    typed = _flag_present(typed, keys_present(existing, typed, "sale_id", small=small), "sale_id", "_known")
     return typed.select(
         *[c for c in typed.columns if not c.startswith("_") and c != "accepted"],
         reason.alias("reason"),
@@ -252,6 +255,7 @@ def classify_claim_lines(
     loaded_claims: DataFrame | None,
     parents: DataFrame | None,
     wait_for_sales: bool = False,
+    small: bool | None = None,
 ) -> DataFrame:
     """Each claim line given a rejection reason (or NULL), a known flag and a waiting flag.
 
@@ -259,9 +263,11 @@ def classify_claim_lines(
     load is known and dropped. ``parents`` None switches the sale check off; with
     ``wait_for_sales`` a claim whose sale is not loaded yet waits instead of being rejected.
     """
-    lines = _flag_present(feed, keys_present(t.claims, feed, "claim_id"), "claim_id", "_exported")
-    loaded = loaded_claims.select("claim_id") if loaded_claims is not None else t.claims.select("claim_id").limit(0)
-    lines = _flag_present(lines, keys_present(loaded, lines, "claim_id"), "claim_id", "_known")
+    lines = _flag_present(feed, keys_present(t.claims, feed, "claim_id", small=small), "claim_id", "_exported")
+    if loaded_claims is not None:
+        lines = _flag_present(lines, keys_present(loaded_claims, lines, "claim_id", small=small), "claim_id", "_known")
+    else:
+        lines = lines.withColumn("_known", F.lit(False))
     checks = [
         (_length_over("claim_id", 50), "claim_id_too_long"),
         (_length_over("sale_id", 50), "sale_id_too_long"),
@@ -270,7 +276,7 @@ def classify_claim_lines(
     ]
     waiting = F.lit(False)
     if parents is not None:
-        lines = _flag_present(lines, keys_present(parents, lines, "sale_id"), "sale_id", "_parent")
+        lines = _flag_present(lines, keys_present(parents, lines, "sale_id", small=small), "sale_id", "_parent")
         orphan = F.col("sale_id").isNotNull() & ~F.col("_parent")
         if wait_for_sales:
             # Every line of a claim id waits while one of its lines waits for its sale, so
@@ -294,10 +300,14 @@ def classify_claim_lines(
     )
 
 
+Classifier = Callable[[DataFrame, bool], DataFrame]
+
+
 def commit_load(
     spark: SparkSession,
     target: LoadTarget,
-    classified: DataFrame,
+    incoming: DataFrame,
+    classify: Classifier,
     key: str,
     order: list[str],
     load: str,
@@ -305,12 +315,18 @@ def commit_load(
 ) -> str:
     """Write one load: outcome per line, appended rows, quarantine, then the batch commit mark.
 
-    ``derived`` maps a part name to a function of the appended rows; each result is
-    written with the load before the commit mark, so incremental aggregates kept beside
-    the table commit together with it.
+    The incoming lines are written first, numbered, and counted once: a load of at most
+    ``DEFAULT_BROADCAST_MAX_ROWS`` lines has no key set larger than that, so every key
+    look-up of ``classify(lines, small)`` may broadcast the load's keys. ``derived`` maps a
+    part name to a function of the appended rows; each result is written with the load
+    before the commit mark, so incremental aggregates kept beside the table commit with it.
     """
+    arrived_path = f"{target.part('incoming')}/load={load}"
+    incoming.withColumn("line_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(arrived_path)
+    arrived = spark.read.parquet(arrived_path)
+    small = has_at_most(arrived, DEFAULT_BROADCAST_MAX_ROWS)
     stage = f"{target.part('staged')}/load={load}"
-    classified.withColumn("line_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(stage)
+    classify(arrived, small).write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
     candidates = staged.where(F.col("reason").isNull() & ~F.col("known") & ~F.col("waiting"))
     winners = first_per_key(candidates, key, order + ["line_id"]).select("line_id").withColumn("_won", F.lit(True))
@@ -364,11 +380,14 @@ def load_sale_lines(
     Batch loads skip hourly batches already committed; a stream, whose micro-batches may
     split an hourly batch, relies on its own epoch bookkeeping instead.
     """
-    target.ensure(spark)
     load = load or run_id()
     lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
-    classified = classify_sale_lines(lines, t, target.rows(spark))
-    return commit_load(spark, target, classified, "sale_id", SALE_ORDER, load, derived)
+    loaded = target.rows(spark)
+
+    def classify(arrived: DataFrame, small: bool) -> DataFrame:
+        return classify_sale_lines(arrived, t, loaded, small)
+
+    return commit_load(spark, target, conform_sale_lines(lines), classify, "sale_id", SALE_ORDER, load, derived)
 
 
 def load_claim_lines(
@@ -383,11 +402,14 @@ def load_claim_lines(
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> str:
     """Append the claims of ``feed`` into ``target``; returns the load id."""
-    target.ensure(spark)
     load = load or run_id()
     lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
-    classified = classify_claim_lines(lines, t, target.rows(spark), parents, wait_for_sales)
-    return commit_load(spark, target, classified, "claim_id", CLAIM_ORDER, load, derived)
+    loaded = target.rows(spark)
+
+    def classify(arrived: DataFrame, small: bool) -> DataFrame:
+        return classify_claim_lines(arrived, t, loaded, parents, wait_for_sales, small)
+
+    return commit_load(spark, target, lines, classify, "claim_id", CLAIM_ORDER, load, derived)
 
 
 def conform_sale_feed(spark: SparkSession, source: str, quarantine_location: str | None = None) -> DataFrame:

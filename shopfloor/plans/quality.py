@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators.audits import foreign_key_audit, length_audit, not_null_audit, primary_key_audit
 from shopfloor.operators.star import sales_at_grain
 from shopfloor.plans.warranty import claim_sale_pairs
-from shopfloor.schema import RETAIL_TABLES, SPECS
+from shopfloor.schema import RETAIL_TABLES
 from shopfloor.sources.tables import RetailTables, as_tables
 
 
@@ -104,12 +104,3 @@ UNION ALL
 SELECT 'sale_before_launch' AS check_name, CAST(COUNT(*) AS BIGINT) AS n_rows
 FROM store_sales s JOIN products p ON s.product_id = p.product_id WHERE s.sale_date < p.launch_date
 """
-
-__all__ = [
-    "audit_string_lengths",
-    "audit_required_columns",
-    "audit_primary_keys",
-    "audit_foreign_keys",
-    "date_order_audit",
-    "SPECS",
-]

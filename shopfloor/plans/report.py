@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.plans import products, stores, trends, warranty
 from shopfloor.sources.tables import RetailTables, as_tables
-from shopfloor.storage import new_location, quote, replace_table
+from shopfloor.storage import new_location, quote, replace_table, run_id
 
 # The business questions of the retail report, in the order the report lists them.
 BUSINESS_ANALYSES: dict[str, tuple[Callable[..., DataFrame], str]] = {
@@ -58,7 +58,7 @@ def business_report_batch(
     rerun replaces what the tables show.
     """
     t = as_tables(spark, source)
-    base = f"{folder.rstrip('/')}/{new_location(spark, 'x').rsplit('/', 1)[1]}" if folder else new_location(spark, "business_report")
+    base = f"{folder.rstrip('/')}/run-{run_id()}" if folder else new_location(spark, "business_report")
     counts = []
     for name, (analysis, _) in BUSINESS_ANALYSES.items():
         kwargs = {"as_of": as_of} if "as_of" in inspect.signature(analysis).parameters else {}
@@ -70,11 +70,7 @@ def business_report_batch(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _strip_order(sql: str) -> str:
-    return sql.strip()
-
-
 BUSINESS_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS analysis, CAST(COUNT(*) AS BIGINT) AS n_rows FROM ({_strip_order(sql)}) AS q{i}"
+    f"SELECT '{name}' AS analysis, CAST(COUNT(*) AS BIGINT) AS n_rows FROM ({sql.strip()}) AS q{i}"
     for i, (name, (_, sql)) in enumerate(BUSINESS_ANALYSES.items())
 )
