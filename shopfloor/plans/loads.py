@@ -412,13 +412,17 @@ def load_claim_lines(
     return commit_load(spark, target, lines, classify, "claim_id", CLAIM_ORDER, load, derived)
 
 
-def conform_sale_feed(spark: SparkSession, source: str, quarantine_location: str | None = None) -> DataFrame:
-    """Type every raw sale line; lines whose text does not convert are also written to quarantine."""
+def conform_sale_feed(
+    spark: SparkSession,
+    source: str,
+    quarantine_table: str = "shopfloor.sale_feed_type_quarantine",
+    quarantine_location: str | None = None,
+) -> DataFrame:
+    """Type every raw sale line; lines whose text does not convert go to a quarantine table."""
     typed = conform_sale_lines(read_sale_feed(spark, source))
     quarantine_location = quarantine_location or new_location(spark, "sale_feed_type_quarantine")
-    typed.where(~F.col("accepted")).withColumn("reason", F.lit("type")).write.mode("errorifexists").parquet(
-        quarantine_location
-    )
+    rejected = typed.where(~F.col("accepted")).drop("accepted").withColumn("reason", F.lit("type"))
+    replace_table(spark, rejected, quarantine_table, quarantine_location)
     # The feed stores arrival times without a zone; reported as Spark timestamps in the session zone.
     return typed.select(
         "batch_id",

@@ -1,11 +1,19 @@
 """Readers for the retail tables and the landing feeds."""
 
 from shopfloor.sources.feeds import read_claim_feed, read_sale_feed, stream_feed
-from shopfloor.sources.tables import RetailTables, as_tables, read_retail_tables, read_table, scan_retail_table
+from shopfloor.sources.tables import (
+    RetailTables,
+    as_tables,
+    catalog_tables,
+    read_retail_tables,
+    read_table,
+    scan_retail_table,
+)
 
 __all__ = [
     "RetailTables",
     "as_tables",
+    "catalog_tables",
     "read_retail_tables",
     "read_table",
     "scan_retail_table",

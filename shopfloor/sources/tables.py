@@ -84,6 +84,24 @@ def read_retail_tables(spark: SparkSession, root: str, broadcast_max_rows: int =
     )
 
 
+def catalog_tables(
+    spark: SparkSession, namespace: str = "retail", broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+) -> RetailTables:
+    """The five tables registered in ``namespace`` (as ``load_retail_tables`` writes them)."""
+
+    def table(name: str) -> DataFrame:
+        return spark.table(f"`{namespace}`.`{name}`").select(*SPECS[name].column_names)
+
+    return RetailTables(
+        stores=table("stores"),
+        categories=table("categories"),
+        products=table("products"),
+        sales=table("store_sales"),
+        claims=table("warranty_claims"),
+        broadcast_max_rows=broadcast_max_rows,
+    )
+
+
 def as_tables(spark: SparkSession, source: "str | RetailTables") -> RetailTables:
     """Accept either a folder of exports or tables already in hand."""
     if isinstance(source, RetailTables):

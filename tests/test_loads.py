@@ -139,3 +139,31 @@ def test_conform_types_on_text_sales(spark):
     rejected = {r["sale_id"]: (r["sale_date_text"], r["quantity_text"]) for r in typed.where("NOT accepted").collect()}
     assert rejected == {"X1": ("2023-02-30", "2"), "X2": ("2023-08-01", "three")}
     assert dict(typed.dtypes)["sale_date"] == "date" and dict(typed.dtypes)["quantity"] == "int"
+
+
+def test_analyses_run_on_loaded_catalog_tables(spark):
+    from shopfloor.plans import stores
+    from shopfloor.sources.tables import catalog_tables
+
+    folder = data_dir("sf0.001")
+    loads.load_retail_tables(spark, folder, namespace="retail_catalog_test").collect()
+    from_catalog = stores.units_per_store(spark, catalog_tables(spark, "retail_catalog_test")).collect()
+    assert from_catalog == stores.units_per_store(spark, folder).collect()
+
+
+def test_replace_table_never_touches_a_managed_table(spark, tmp_path):
+    from shopfloor.storage import replace_table
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS managed_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_test.kept")
+    with pytest.raises(ValueError):
+        replace_table(spark, spark.range(1), "managed_test.kept", str(tmp_path / "elsewhere"))
+    assert spark.table("managed_test.kept").count() == 3
+
+
+def test_conform_quarantine_is_a_table(spark):
+    folder = data_dir("sf0.001")
+    typed = loads.conform_sale_feed(spark, folder, quarantine_table="quarantine_test.type_rejects")
+    rejected = spark.table("quarantine_test.type_rejects")
+    assert rejected.count() == typed.where("NOT accepted").count() > 0
+    assert {"sale_date_text", "quantity_text", "reason"} <= set(rejected.columns)
