@@ -57,8 +57,9 @@ def business_report_batch(
     A run writes all results under one new folder and re-points the tables at it, so a
     rerun replaces what the tables show.
     """
-    t = as_tables(spark, source)
     base = f"{folder.rstrip('/')}/run-{run_id()}" if folder else new_location(spark, "business_report")
+    # Claims meet sales once for the whole run; the warranty questions read the pairs.
+    t = warranty.with_claim_sales(spark, as_tables(spark, source), f"{base}/_claim_sales")
     counts = []
     for name, (analysis, _) in BUSINESS_ANALYSES.items():
         kwargs = {"as_of": as_of} if "as_of" in inspect.signature(analysis).parameters else {}

@@ -9,6 +9,7 @@ store grain before a dimension is joined.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,16 +28,46 @@ HIGH_BAND_ABOVE = 2001
 HIGH_BAND = "high-price"
 
 
-def claim_sale_pairs(t: RetailTables, claim_cols: list[str], sale_cols: list[str], sales: DataFrame | None = None) -> DataFrame:
-    """Every (claim, sale) pair with equal ``sale_id``; a claim on a repeated sale id pairs twice."""
-    claims = t.claims.select("sale_id", *[c for c in claim_cols if c != "sale_id"])
-    sale_side = (t.sales if sales is None else sales).select("sale_id", *[c for c in sale_cols if c != "sale_id"])
-    return claims.join(sale_side, "sale_id")
+CLAIM_COLUMNS = ["claim_id", "claim_date", "repair_status"]
+SALE_COLUMNS = ["sale_date", "store_id", "product_id", "quantity"]
+
+
+def claim_sale_pairs(
+    t: RetailTables,
+    claim_cols: list[str],
+    sale_cols: list[str],
+    claim_filter: Column | None = None,
+    sale_filter: Column | None = None,
+) -> DataFrame:
+    """Every (claim, sale) pair with equal ``sale_id``; a claim on a repeated sale id pairs twice.
+
+    Filters are applied to each side before the join. When the tables carry written
+    pairs (``t.claim_sales``) those are read instead of joining the two fact tables.
+    """
+    if t.claim_sales is not None:
+        pairs = t.claim_sales
+        for cond in (claim_filter, sale_filter):
+            if cond is not None:
+                pairs = pairs.where(cond)
+        return pairs.select("sale_id", *[c for c in claim_cols + sale_cols if c != "sale_id"])
+    claims = t.claims if claim_filter is None else t.claims.where(claim_filter)
+    sales = t.sales if sale_filter is None else t.sales.where(sale_filter)
+    claims = claims.select("sale_id", *[c for c in claim_cols if c != "sale_id"])
+    return claims.join(sales.select("sale_id", *[c for c in sale_cols if c != "sale_id"]), "sale_id")
+
+
+def with_claim_sales(spark: SparkSession, t: RetailTables, location: str) -> RetailTables:
+    """Join claims to sales once, write the pairs to ``location``, and return tables using them.
+
+    A run of several warranty analyses then shuffles the two fact tables once instead of
+    once per analysis; the written pairs also cut the lineage of what follows.
+    """
+    claim_sale_pairs(t, CLAIM_COLUMNS, SALE_COLUMNS).write.mode("errorifexists").parquet(location)
+    return replace(t, claim_sales=spark.read.parquet(location), _fits=t._fits)
 
 
 def _claimed_store_ids(t: RetailTables) -> DataFrame:
-    claimed_sales = t.sales.select("store_id", "sale_id").join(t.claims.select("sale_id"), "sale_id", "left_semi")
-    return claimed_sales.select("store_id").distinct()
+    return claim_sale_pairs(t, [], ["store_id"]).select("store_id").distinct()
 
 
 def stores_without_claims(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
@@ -129,9 +160,9 @@ def claims_on_recent_launches(
     """Claims per product name, for products launched in the look-back window."""
     t = as_tables(spark, source)
     recent = t.dim("products").where(since(F.col("launch_date"), as_of, years)).select("product_id", "product_name")
-    recent_sales = t.sales.select("sale_id", "product_id").join(recent.select("product_id"), "product_id", "left_semi")
     per_product = (
-        claim_sale_pairs(t, ["claim_id"], ["product_id"], sales=recent_sales)
+        claim_sale_pairs(t, ["claim_id"], ["product_id"])
+        .join(recent.select("product_id"), "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count("claim_id").alias("claims"))
     )
@@ -150,9 +181,8 @@ GROUP BY p.product_name
 
 
 def _claims_per_category_name(t: RetailTables, as_of: dt.date, years: int) -> DataFrame:
-    recent_claims = t.claims.where(since(F.col("claim_date"), as_of, years)).select("sale_id")
     per_product = (
-        recent_claims.join(t.sales.select("sale_id", "product_id"), "sale_id")
+        claim_sale_pairs(t, [], ["product_id"], claim_filter=since(F.col("claim_date"), as_of, years))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -268,9 +298,8 @@ def price_band(price: Column) -> Column:
 
 
 def _recent_claims_per_product(t: RetailTables, as_of: dt.date, years: int) -> DataFrame:
-    recent_sales = t.sales.where(since(F.col("sale_date"), as_of, years))
     return (
-        claim_sale_pairs(t, [], ["product_id"], sales=recent_sales)
+        claim_sale_pairs(t, [], ["product_id"], sale_filter=since(F.col("sale_date"), as_of, years))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("claims"))
     )
@@ -484,7 +513,7 @@ def store_claim_rate_trend(spark: SparkSession, source: "str | RetailTables") ->
     month = F.trunc("sale_date", "MM").alias("month")
     units = dated.groupBy("store_id", month).agg(F.sum("quantity").alias("units"))
     claims = (
-        claim_sale_pairs(t, [], ["store_id", "sale_date"], sales=dated)
+        claim_sale_pairs(t, [], ["store_id", "sale_date"], sale_filter=F.col("sale_date").isNotNull())
         .groupBy("store_id", F.trunc("sale_date", "MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_claims"))
     )

@@ -42,6 +42,10 @@ class RetailTables:
     sales: DataFrame
     claims: DataFrame
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    # Optional: every (claim, sale) pair with equal sale_id, already joined and written
+    # (see ``shopfloor.plans.warranty.with_claim_sales``); warranty analyses then read it
+    # instead of joining the two fact tables again.
+    claim_sales: DataFrame | None = None
     _fits: dict[str, bool] | None = field(default=None, repr=False)
 
     def table(self, name: str) -> DataFrame:

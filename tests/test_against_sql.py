@@ -77,3 +77,18 @@ def test_same_result_when_dimensions_are_large(spark, no_broadcast, module, name
     if max_rows == 0:
         assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
     assert_matches_sql(df, folder, sql, rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def paired_tables(spark, tmp_path_factory):
+    from shopfloor.sources.tables import read_retail_tables
+
+    folder = data_dir("odd")
+    location = str(tmp_path_factory.mktemp("pairs") / "claim_sales")
+    return warranty.with_claim_sales(spark, read_retail_tables(spark, folder), location)
+
+
+@pytest.mark.parametrize("module,name,sql", ANALYTIC_CASES, ids=[c[1] for c in ANALYTIC_CASES])
+def test_same_result_from_written_claim_sale_pairs(spark, paired_tables, module, name, sql):
+    """Claims joined to sales once and written: every analysis still gives the same rows."""
+    assert_matches_sql(getattr(module, name)(spark, paired_tables), data_dir("odd"), sql)
