@@ -30,16 +30,20 @@ def sales_at_grain(
     keys: list[Column],
     dims: dict[str, tuple[list[str], str]],
     sales: DataFrame | None = None,
+    after: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Sales with ``keys``, ``units``, ``n_rows`` and the requested dimension attributes.
 
     ``keys`` are named fact-level expressions (``F.col(...)`` or aliased expressions) and
     are the only fact columns guaranteed in the result; ``dims`` maps a dimension name to
     (attribute columns, join type). ``categories`` joins on the product's
-    ``category_id``, so ``products`` must then supply that column.
+    ``category_id``, so ``products`` must then supply that column. Dimensions in
+    ``after`` are always joined after the pre-aggregation: use it when their attributes
+    are about as many as their keys (a product's name), so a per-row look-up would not
+    make the aggregate any smaller.
     """
     sales = t.sales if sales is None else sales
-    small = [d for d in dims if t.dim_is_broadcast(d)]
+    small = [d for d in dims if t.dim_is_broadcast(d) and d not in after]
     if "categories" in small and "products" in dims and "products" not in small:
         small.remove("categories")
     large = [d for d in dims if d not in small]
