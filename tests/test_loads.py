@@ -167,3 +167,20 @@ def test_conform_quarantine_is_a_table(spark):
     rejected = spark.table("quarantine_test.type_rejects")
     assert rejected.count() == typed.where("NOT accepted").count() > 0
     assert {"sale_date_text", "quantity_text", "reason"} <= set(rejected.columns)
+
+
+def test_claim_load_rerun_appends_nothing(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    t = read_retail_tables(spark, folder)
+    sales = LoadTarget(str(tmp_path / "sales"), "sale")
+    loads.load_sale_lines(spark, t, read_sale_feed(spark, folder), sales)
+    claims = LoadTarget(str(tmp_path / "claims"), "claim")
+    parents = loads.parent_sales(spark, t, sales)
+    first = loads.load_claim_lines(spark, t, read_claim_feed(spark, folder), claims, parents)
+    n_first = claims.load_rows(spark, first).count()
+    assert n_first > 0
+    again = loads.load_claim_lines(spark, t, read_claim_feed(spark, folder), claims, parents)
+    assert claims.load_rows(spark, again).count() == 0
+    assert claims.rows(spark).count() == n_first
+    reasons = {r["reason"] for r in spark.read.parquet(claims.part("quarantine")).select("reason").distinct().collect()}
+    assert reasons and None not in reasons
