@@ -38,20 +38,27 @@ def claim_sale_pairs(
     sale_cols: list[str],
     claim_filter: Column | None = None,
     sale_filter: Column | None = None,
+    sale_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Every (claim, sale) pair with equal ``sale_id``; a claim on a repeated sale id pairs twice.
 
-    Filters are applied to each side before the join. When the tables carry written
-    pairs (``t.claim_sales``) those are read instead of joining the two fact tables.
+    Filters are applied to each side before the join, and ``sale_keys`` (one column of a
+    sale attribute, such as a set of product ids) keeps only sales whose value is in it,
+    so the shuffled join moves fewer rows. When the tables carry written pairs
+    (``t.claim_sales``) those are read instead of joining the two fact tables.
     """
     if t.claim_sales is not None:
         pairs = t.claim_sales
         for cond in (claim_filter, sale_filter):
             if cond is not None:
                 pairs = pairs.where(cond)
+        if sale_keys is not None:
+            pairs = pairs.join(sale_keys, sale_keys.columns, "left_semi")
         return pairs.select("sale_id", *[c for c in claim_cols + sale_cols if c != "sale_id"])
     claims = t.claims if claim_filter is None else t.claims.where(claim_filter)
     sales = t.sales if sale_filter is None else t.sales.where(sale_filter)
+    if sale_keys is not None:
+        sales = sales.join(sale_keys, sale_keys.columns, "left_semi")
     claims = claims.select("sale_id", *[c for c in claim_cols if c != "sale_id"])
     return claims.join(sales.select("sale_id", *[c for c in sale_cols if c != "sale_id"]), "sale_id")
 
@@ -161,8 +168,7 @@ def claims_on_recent_launches(
     t = as_tables(spark, source)
     recent = t.dim("products").where(since(F.col("launch_date"), as_of, years)).select("product_id", "product_name")
     per_product = (
-        claim_sale_pairs(t, ["claim_id"], ["product_id"])
-        .join(recent.select("product_id"), "product_id", "left_semi")
+        claim_sale_pairs(t, ["claim_id"], ["product_id"], sale_keys=recent.select("product_id"))
         .groupBy("product_id")
         .agg(F.count("claim_id").alias("claims"))
     )
