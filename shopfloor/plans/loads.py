@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.operators.audits import length_audit, not_null_audit, violations_found
+from shopfloor.operators.audits import length_audit, not_null_audit
 from shopfloor.operators.conform import conform_sale_lines
 from shopfloor.operators.dedupe import first_per_key
 from shopfloor.operators.joins import has_at_most, keys_present
