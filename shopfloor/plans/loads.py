@@ -1,6 +1,6 @@
 """Loads: materialise the retail tables, migrate a declaration, and append landing feeds.
 
-Appends are written to a load target folder with four parts, each partitioned by load:
+Appends are written to a load target folder in parts, each partitioned by load:
 
 * ``incoming``   the lines of the load as received (typed), numbered;
 * ``staged``     the same lines with their checks;
@@ -62,9 +62,8 @@ def load_retail_tables(spark: SparkSession, source: "str | RetailTables", namesp
     for spec in RETAIL_TABLES:
         name = f"{namespace}.{spec.name}"
         replace_table(spark, with_declared_metadata(t.table(spec.name), spec), name, f"{base}/{spec.name}")
-        counts.append(spark.table(quote(name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(spec.name).alias("table_name"), "n_rows"
-        ))
+        written = spark.table(quote(name)).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts.append(written.select(F.lit(spec.name).alias("table_name"), "n_rows"))
     return reduce(DataFrame.unionByName, counts)
 
 
