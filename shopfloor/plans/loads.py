@@ -140,10 +140,6 @@ LINE_SCHEMAS = {
 }
 
 
-def _with_load(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("load", T.StringType())])
-
-
 @dataclass(frozen=True)
 class LoadTarget:
     """A folder that receives appended rows of one table, load by load."""
@@ -161,9 +157,9 @@ class LoadTarget:
     def committed(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "batches", T.StructType([T.StructField("batch_id", T.LongType())])).select("load").distinct()
 
-    def read(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
-        """One part of the target, every load; a part never written reads as empty."""
-        full = _with_load(schema)
+    def read(self, spark: SparkSession, part: str, schema: T.StructType, partition: str = "load") -> DataFrame:
+        """One part of the target, every load (or snapshot); a part never written reads as empty."""
+        full = T.StructType(list(schema.fields) + [T.StructField(partition, T.StringType())])
         try:
             return spark.read.schema(full).parquet(self.part(part))
         except AnalysisException as err:
@@ -198,6 +194,56 @@ class LoadTarget:
         """A per-load derived part, over committed loads only."""
         return self.committed_part(spark, part, schema)
 
+    # Running totals kept beside the table: per-load deltas, folded now and then into a
+    # snapshot so readers do not sum an ever longer list of deltas.
+
+    def _snapshot_parts(self, part: str) -> tuple[str, str]:
+        return f"{part}_snapshot", f"{part}_snapshot_loads"
+
+    def _latest_snapshot(self, spark: SparkSession, part: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+        """Totals of the latest committed snapshot of ``part`` and the loads it covers."""
+        totals_part, loads_part = self._snapshot_parts(part)
+        covered_all = self.read(spark, loads_part, T.StructType([T.StructField("covered", T.StringType())]), "snap")
+        latest = covered_all.agg(F.max("snap").alias("snap"))  # one row
+        covered = covered_all.join(F.broadcast(latest), "snap", "left_semi").select(F.col("covered").alias("load"))
+        totals = self.read(spark, totals_part, schema, "snap").join(F.broadcast(latest), "snap", "left_semi")
+        return totals.drop("snap"), covered
+
+    def totals(self, spark: SparkSession, part: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+        """Current totals of a derived part: the latest snapshot plus deltas of later loads."""
+        measures = [f.name for f in schema.fields if f.name not in keys]
+        snapshot, covered = self._latest_snapshot(spark, part, schema)
+        deltas = self.derived(spark, part, schema).join(covered, "load", "left_anti").drop("load")
+        both = snapshot.unionByName(deltas.select(*schema.fieldNames()))
+        return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+    def compact(self, spark: SparkSession, part: str, schema: T.StructType, keys: list[str]) -> str:
+        """Fold every committed delta of ``part`` into a new snapshot; returns its id.
+
+        The loads it covers are fixed first, its totals are written next, and the list of
+        covered loads last, as the snapshot's commit mark; loads committed meanwhile stay
+        deltas. Earlier snapshots and deltas are left in place.
+        """
+        snap = run_id()
+        totals_part, loads_part = self._snapshot_parts(part)
+        staging = f"{self.part(loads_part)}_staging/snap={snap}"
+        self.committed(spark).select(F.col("load").alias("covered")).write.mode("errorifexists").parquet(staging)
+        covered_now = spark.read.parquet(staging).select(F.col("covered").alias("load"))
+        measures = [f.name for f in schema.fields if f.name not in keys]
+        snapshot, covered_before = self._latest_snapshot(spark, part, schema)
+        new_deltas = (
+            self.read(spark, part, schema)
+            .join(covered_now, "load", "left_semi")
+            .join(covered_before, "load", "left_anti")
+            .drop("load")
+        )
+        folded = snapshot.unionByName(new_deltas.select(*schema.fieldNames())).groupBy(*keys).agg(
+            *[F.sum(m).alias(m) for m in measures]
+        )
+        folded.write.mode("errorifexists").parquet(f"{self.part(totals_part)}/snap={snap}")
+        spark.read.parquet(staging).write.mode("errorifexists").parquet(f"{self.part(loads_part)}/snap={snap}")
+        return snap
+
     def has_committed(self, spark: SparkSession, load_prefix: str) -> bool:
         return self.committed(spark).where(F.col("load").startswith(load_prefix)).limit(1).count() > 0
 
