@@ -53,3 +53,17 @@ def test_large_dimensions_are_not_broadcast(spark):
     t = read_retail_tables(spark, data_dir("sf0.001"), broadcast_max_rows=5)
     assert not t.dim_is_broadcast("products")
     assert t.dim_is_broadcast("categories") is False
+
+
+def test_load_looks_up_new_ids_without_shuffling_the_sales_table(spark):
+    from shopfloor.operators.conform import conform_sale_lines
+    from shopfloor.plans.loads import classify_sale_lines
+    from shopfloor.sources.feeds import read_sale_feed
+    from shopfloor.sources.tables import read_retail_tables
+
+    folder = data_dir("sf0.001")
+    t = read_retail_tables(spark, folder)
+    typed = conform_sale_lines(read_sale_feed(spark, folder))
+    plan = plan_text(classify_sale_lines(typed, t, None, small=True))
+    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
