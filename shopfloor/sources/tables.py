@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.schema import SPECS
 
-# Largest dimension (in rows) that is shipped to every executor for a broadcast join.
-# Above it, joins fall back to shuffled sort-merge joins that AQE splits when skewed.
+# Largest dimension (in rows, and in approximate bytes) that is shipped to every
+# executor for a broadcast join. Above either, joins fall back to shuffled sort-merge
+# joins that AQE splits when skewed.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Fixed per-value allowance added to string lengths when sizing a row.
+VALUE_OVERHEAD_BYTES = 8
 
 DIMENSIONS = ("stores", "categories", "products")
 
@@ -31,9 +35,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RetailTables:
     """The five retail tables as DataFrames.
 
-    ``dim(name)`` returns a dimension ready to join: marked for broadcast when a row
-    count proves it small, otherwise left for a shuffled join. The three dimensions
-    are measured together in one bounded job (each read stops after the limit).
+    ``dim(name)`` returns a dimension ready to join: marked for broadcast when a bounded
+    read proves it small in rows and in bytes (string lengths plus a fixed allowance per
+    value), otherwise left for a shuffled join. The three dimensions are measured
+    together in one job, and each read stops after ``broadcast_max_rows + 1`` rows.
     """
 
     stores: DataFrame
@@ -42,6 +47,7 @@ class RetailTables:
     sales: DataFrame
     claims: DataFrame
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
     # Optional: every (claim, sale) pair with equal sale_id, already joined and written
     # (see ``shopfloor.plans.warranty.with_claim_sales``); warranty analyses then read it
     # instead of joining the two fact tables again.
@@ -61,11 +67,20 @@ class RetailTables:
         if self._fits is None:
             limit = self.broadcast_max_rows
             probes = [
-                getattr(self, name).limit(limit + 1).select(F.lit(name).alias("dimension"))
+                getattr(self, name).limit(limit + 1).select(F.lit(name).alias("dimension"), _row_bytes(getattr(self, name)))
                 for name in DIMENSIONS
             ]
-            counts = {r["dimension"]: r["count"] for r in reduce(DataFrame.unionAll, probes).groupBy("dimension").count().collect()}
-            self._fits = {name: counts.get(name, 0) <= limit for name in DIMENSIONS}
+            sizes = {
+                r["dimension"]: (r["n_rows"], r["n_bytes"])
+                for r in reduce(DataFrame.unionAll, probes)
+                .groupBy("dimension")
+                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("row_bytes").alias("n_bytes"))
+                .collect()
+            }
+            self._fits = {
+                name: sizes.get(name, (0, 0))[0] <= limit and (sizes.get(name, (0, 0))[1] or 0) <= self.broadcast_max_bytes
+                for name in DIMENSIONS
+            }
         return self._fits
 
     def dim(self, name: str) -> DataFrame:
@@ -76,7 +91,21 @@ class RetailTables:
         return self._measure()[name]
 
 
-def read_retail_tables(spark: SparkSession, root: str, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RetailTables:
+def _row_bytes(df: DataFrame):
+    """Approximate size of a row: string lengths plus a fixed allowance per value."""
+    size = F.lit(VALUE_OVERHEAD_BYTES * len(df.columns)).cast("long")
+    for name, dtype in df.dtypes:
+        if dtype == "string":
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return size.alias("row_bytes")
+
+
+def read_retail_tables(
+    spark: SparkSession,
+    root: str,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+) -> RetailTables:
     """Read the five exports found under ``root`` (``<root>/<table>.parquet``)."""
     return RetailTables(
         stores=read_table(spark, root, "stores"),
@@ -85,6 +114,7 @@ def read_retail_tables(spark: SparkSession, root: str, broadcast_max_rows: int =
         sales=read_table(spark, root, "store_sales"),
         claims=read_table(spark, root, "warranty_claims"),
         broadcast_max_rows=broadcast_max_rows,
+        broadcast_max_bytes=broadcast_max_bytes,
     )
 
 

@@ -67,3 +67,13 @@ def test_load_looks_up_new_ids_without_shuffling_the_sales_table(spark):
     plan = plan_text(classify_sale_lines(typed, t, None, small=True))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_dimensions_over_the_byte_bound_are_not_broadcast(spark):
+    from shopfloor.sources.tables import read_retail_tables
+
+    t = read_retail_tables(spark, data_dir("sf0.001"))
+    assert t.dim_is_broadcast("products")
+    tight = read_retail_tables(spark, data_dir("sf0.001"))
+    tight.broadcast_max_bytes = 100
+    assert not tight.dim_is_broadcast("products")
