@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.storage import checkpoint_root, run_id
@@ -12,6 +15,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{run_id()}"
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, a URI or a local path, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither recompute it nor
     depend on the executors that made it."""

@@ -40,7 +40,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from shopfloor.llm.staging import new_folder, spread
+from shopfloor.llm.staging import new_folder, open_store, spread
 
 SCHEMA = (
     "record_type string, record_id string, refers_to string, target_uri string, "
@@ -64,10 +64,6 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if re.match(r"[a-z][a-z0-9+.-]*:", path) else (fs.LocalFileSystem(), path)
-
-
 def _member(data: bytes) -> bytes:
     """``data`` as one gzip member whose header states its compressed and its full length."""
     deflate = zlib.compressobj(wbits=-15)
@@ -181,7 +177,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         """One for each archive of the folder, largest first."""
-        store, path = _located(self.path)
+        store, path = open_store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=True))
         files = [f for f in found if f.is_file and f.path.endswith(".warc.gz") and not re.search(r"/[_.][^/]*$", f.path)]
         return [InputPartition(f.path) for f in sorted(files, key=lambda f: (-f.size, f.path))] or [InputPartition(None)]
@@ -200,7 +196,7 @@ class WarcReader(DataSourceReader):
             columns = [pa.array([row[name] for row in rows], kinds.get(name, pa.string())) for name in self.names]
             return pa.RecordBatch.from_arrays(columns, names=self.names)
 
-        with _located(self.path)[0].open_input_file(partition.value) as file:
+        with open_store(self.path)[0].open_input_file(partition.value) as file:
             for row in read_records(file, self._wanted):
                 if self.verify and row["payload"] is not None and row["payload_digest"] != sha1_base32(row["payload"]):
                     raise ValueError(f"{partition.value}: the payload of {row['record_id']} differs from its digest")
@@ -226,7 +222,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        store, path = _located(self.path)
+        store, path = open_store(self.path)
         store.create_dir(path, recursive=True)
         files: list[str] = []
         out = None
@@ -244,12 +240,12 @@ class WarcWriter(DataSourceArrowWriter):
         return _Written(files)
 
     def commit(self, messages: list[_Written | None]) -> None:
-        store, path = _located(self.path)
+        store, path = open_store(self.path)
         for name in (name for message in messages if message for name in message.files):
             store.move(f"{path}/_{name}", f"{path}/{name}")
 
     def abort(self, messages: list[_Written | None]) -> None:
-        store, path = _located(self.path)
+        store, path = open_store(self.path)
         for name in (name for message in messages if message for name in message.files):
             store.delete_file(f"{path}/_{name}")
 
