@@ -192,3 +192,9 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated with benchmark items."""
+    dropped = find_contamination(docs, items, id_column, text_column).where("contaminated").select(id_column)
+    return docs.join(stage(dropped, "dropped-contaminated"), id_column, "left_anti").select(*docs.columns)

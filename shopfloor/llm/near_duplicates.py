@@ -224,3 +224,9 @@ def find_near_duplicates(
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: shingles of 4 words, similarity of 0.8 or more."""
     return find_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle_words=4)
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that have a near duplicate of smaller id."""
+    dropped = find_near_duplicates(docs, id_column, text_column).where("not kept").select(id_column)
+    return docs.join(stage(dropped, "dropped-copies"), id_column, "left_anti").select(*docs.columns)
