@@ -68,7 +68,7 @@ def sketch(shingles: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, shingle_words: int, bands: int, bins_per_band: int) -> DataFrame:
-    """(id, n_shingles, set_key, bands, bins) of every row; no set, no key."""
+    """(id, n_shingles, set_key, bands) of every row; no set, no key."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +76,7 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, bins_per_band: in
             for text in utf8(batch.column(1)):
                 shingles = shingle_set(text, shingle_words)
                 if not len(shingles):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
                     continue
                 values = sketch(shingles, bands * bins_per_band)
                 per_band = [xxhash.xxh3_64_intdigest(v.tobytes(), i) for i, v in enumerate(values.reshape(bands, -1))]
@@ -85,53 +85,71 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, bins_per_band: in
                         len(shingles),
                         np.int64(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)),
                         np.array(per_band, np.uint64).view(np.int64),
-                        (values & np.uint64(255)).astype(np.uint8).tobytes(),
                     )
                 )
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+            columns = list(zip(*rows)) or [()] * 3
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
-                ["id", "n_shingles", "set_key", "bands", "bins"],
+                ["id", "n_shingles", "set_key", "bands"],
             )
 
     id_type = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(make, f"id {id_type}, n_shingles long, set_key long, bands array<long>, bins binary")
+    return docs.mapInArrow(make, f"id {id_type}, n_shingles long, set_key long, bands array<long>")
 
 
-def _confirmed(edges: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The ``edges`` (a, b) whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, n_bins: int) -> DataFrame:
+    """(id, shingles, bins, short) of the documents in ``nodes``: the full set, the low byte of
+    each bin of the sketch, and the low 16 bits of each shingle."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text, shingle_words).view(np.int64) for text in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = [shingle_set(text, shingle_words) for text in utf8(batch.column(1))]
+            columns = (
+                pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                pa.array([sketch(s, n_bins).astype(np.uint8).tobytes() if len(s) else b"" for s in found], pa.binary()),
+                pa.array([s.astype("<u2").tobytes() for s in found], pa.binary()),
+            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "shingles", "bins", "short"])
 
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     id_type = docs.schema[0].dataType.simpleString()
-    named = docs.toDF("id", "text").join(nodes, "id", "left_semi").mapInArrow(sets, f"id {id_type}, shingles array<long>")
-    named = stage(named.dropDuplicates(["id"]), "shingle-sets")
-    both = edges.join(named.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
-    both = both.join(named.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
+    named = docs.toDF("id", "text").join(nodes, "id", "left_semi")
+    return named.mapInArrow(sets, f"id {id_type}, shingles array<long>, bins binary, short binary").dropDuplicates(["id"])
+
+
+def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``edges`` (a, b) whose full shingle sets are similar enough."""
+    both = edges.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
+    both = both.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
     common = F.size(F.array_intersect("ours", "theirs"))
     union = F.size("ours") + F.size("theirs") - common
     return both.where(100 * common.cast("long") >= min_percent * union).select("a", "b")
 
 
-def _still_apart(buckets: DataFrame, nodes: DataFrame, block_nodes: int, sketch_share: float) -> DataFrame:
-    """Pairs of nodes in different components of a bucket whose sketches look similar.
+def _columns(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Nodes, components, bins (a row for each node) and low shingle bits."""
+    bins = np.frombuffer(b"".join(members.field("bins").to_pylist()), np.uint8).reshape(len(members), -1)
+    short = [np.frombuffer(s, "<u2") for s in members.field("short").to_pylist()]
+    return members.field("node").to_numpy(False), members.field("component").to_numpy(False), bins, short
+
+
+def _still_apart(buckets: DataFrame, sets: DataFrame, min_percent: int, block_nodes: int) -> DataFrame:
+    """Pairs of nodes in different components of a bucket that are probably similar enough.
 
-    ``buckets``: (bucket, node, component, main), where main is the component that the
-    bucket's other nodes are compared with as a whole. A bucket is split into blocks; a
-    task holds two of them.
+    ``buckets``: (bucket, node, component, main), where main is the component of the node that
+    the others have been compared with. A bucket is split into blocks; a task holds two of
+    them. Pairs with similar sketches are compared by the low bits of their shingles, which
+    can only make sets look more alike than they are.
     """
     outside = F.col("component") != F.col("main")
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.max(outside).alias("open"))
     blocks = F.ceil(F.col("size") / block_nodes).cast("int")
-    members = buckets.join(spread(sizes.where("open").select("bucket", blocks.alias("blocks"))), "bucket")
-    members = members.join(nodes.select("node", "bins"), "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    # In a bucket of two, the only pair has been compared.
+    open_ = sizes.where("open and size > 2").select("bucket", blocks.alias("blocks"))
+    members = buckets.join(spread(open_), "bucket").join(sets.select(F.col("id").alias("node"), "bins", "short"), "node")
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
-    member = F.struct("node", "component", "bins")
+    member = F.struct("node", "component", "bins", "short")
     left = members.where(outside).select("bucket", F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("outer"), member.alias("m"))
     right = members.select("bucket", every.alias("i"), F.col("own").alias("j"), F.lit(False).alias("outer"), member.alias("m"))
     pairs = (
@@ -145,19 +163,20 @@ def _still_apart(buckets: DataFrame, nodes: DataFrame, block_nodes: int, sketch_
         for batch in batches:
             found_a, found_b = [], []
             for ours, theirs in zip(batch.column(0), batch.column(1)):
-                sides = []
-                for side in (ours.values, theirs.values):
-                    bins = np.frombuffer(b"".join(side.field("bins").to_pylist()), np.uint8).reshape(len(side), -1)
-                    sides.append((side.field("node").to_numpy(False), side.field("component").to_numpy(False), bins))
-                (a, in_a, bins_a), (b, in_b, bins_b) = sides
+                (a, in_a, bins_a, short_a), (b, in_b, bins_b, short_b) = (_columns(side.values) for side in (ours, theirs))
+                present = np.zeros(1 << 16, bool)
                 for k in range(len(a)):
                     apart = np.flatnonzero(in_b != in_a[k])
-                    near = apart[(bins_b[apart] == bins_a[k]).mean(axis=1) >= sketch_share]
-                    found_a += [a[k]] * len(near)
-                    found_b += b[near].tolist()
+                    present[short_a[k]] = True
+                    for other in apart[(bins_b[apart] == bins_a[k]).mean(axis=1) >= SKETCH_SHARE]:
+                        common = int(present[short_b[other]].sum())
+                        if 100 * common >= min_percent * (len(short_a[k]) + len(short_b[other]) - common):
+                            found_a.append(a[k])
+                            found_b.append(b[other])
+                    present[short_a[k]] = False
             yield pa.RecordBatch.from_arrays([pa.array(found_a, kind), pa.array(found_b, kind)], ["x", "y"])
 
-    id_type = nodes.schema["node"].dataType
+    id_type = buckets.schema["node"].dataType
     kind = pa.string() if id_type.simpleString() == "string" else pa.int64() if id_type.simpleString() == "bigint" else pa.int32()
     found = pairs.select("l", "r").mapInArrow(compare, f"x {id_type.simpleString()}, y {id_type.simpleString()}")
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -185,11 +204,10 @@ def find_near_duplicates(
     docs = docs.select(id_column, text_column)
     rows = stage(_sketches(docs, shingle_words, bands, bins_per_band), "sketches")
     linked = rows.where(F.col("set_key").isNotNull() & F.col("id").isNotNull())
-    sets = stage(
-        linked.groupBy("set_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("bins").alias("bins")),
-        "shingle-set-nodes",
+    nodes = stage(
+        linked.groupBy("set_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "set-nodes"
     )
-    buckets = sets.select("node", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = stage(buckets.join(spread(shared), "bucket"), "buckets")
     weights = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -197,17 +215,19 @@ def find_near_duplicates(
     centres = stage(weighed.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre")), "centres")
     stars = buckets.join(spread(centres), "bucket").where("node <> centre")
     edges = stage(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "star-edges")
-    confirmed = stage(_confirmed(edges, docs, shingle_words, min_percent), "links")
+    compared = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stage(_shingle_sets(docs, compared, shingle_words, bands * bins_per_band), "shingle-sets")
+    confirmed = stage(_confirmed(edges, sets, min_percent), "links")
 
     # Copies that repeat an id under another text join their sets through that id.
-    same_id = linked.join(spread(sets.select("set_key", "node")), "set_key").where("id <> node")
+    same_id = linked.join(spread(nodes.select("set_key", "node")), "set_key").where("id <> node")
     own = stage(same_id.select(F.col("node").alias("a"), F.col("id").alias("b")), "copies")
     first = connected_components(confirmed)
     placed = buckets.join(first, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     centre_of = centres.join(first.withColumnRenamed("node", "centre"), "centre", "left")
     centre_of = centre_of.select("bucket", F.coalesce("component", "centre").alias("main"))
-    apart = stage(_still_apart(placed.join(spread(centre_of), "bucket"), sets, block_nodes, SKETCH_SHARE), "apart")
-    more = _confirmed(apart, docs, shingle_words, min_percent)
+    apart = stage(_still_apart(placed.join(spread(centre_of), "bucket"), sets, min_percent, block_nodes), "apart")
+    more = _confirmed(apart, sets, min_percent)
     final = connected_components(confirmed.union(more).union(own))
     return (
         rows.join(final.withColumnRenamed("node", "id"), "id", "left")
