@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.sources.tables import DEFAULT_BROADCAST_MAX_ROWS
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+from shopfloor.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small; otherwise leave it to a shuffled join."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    """Mark ``df`` for broadcast only when its count and size prove it small; otherwise leave it to a shuffled join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def keys_present(

@@ -19,7 +19,7 @@ nothing. Every step reads what the previous step wrote, which also cuts lineage.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -30,10 +30,16 @@ from pyspark.sql import types as T
 from shopfloor.operators.audits import length_audit, not_null_audit
 from shopfloor.operators.conform import conform_sale_lines
 from shopfloor.operators.dedupe import first_per_key
-from shopfloor.operators.joins import has_at_most, keys_present
+from shopfloor.operators.joins import keys_present
 from shopfloor.schema import CLAIM_FEED, RETAIL_TABLES, STORE_SALES, WARRANTY_CLAIMS, TableSpec, field_metadata
 from shopfloor.sources.feeds import read_claim_feed, read_sale_feed
-from shopfloor.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, RetailTables, as_tables, read_retail_tables
+from shopfloor.sources.tables import (
+    DEFAULT_BROADCAST_MAX_ROWS,
+    RetailTables,
+    as_tables,
+    fits_broadcast,
+    read_retail_tables,
+)
 from shopfloor.storage import new_location, quote, replace_table, run_id
 
 APPENDED, KNOWN, REJECTED, PENDING = "appended", "known", "rejected", "pending"
@@ -154,6 +160,13 @@ class LoadTarget:
     def part(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        """Each load with its place in the order of commits."""
+        return self.read(spark, "batches", T.StructType([T.StructField("sequence", T.LongType())]))
+
+    def next_sequence(self, spark: SparkSession) -> int:
+        return (self._commits(spark).agg(F.max("sequence")).first()[0] or 0) + 1
+
     def committed(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "batches", T.StructType([T.StructField("batch_id", T.LongType())])).select("load").distinct()
 
@@ -186,7 +199,7 @@ class LoadTarget:
 
     def pending(self, spark: SparkSession) -> DataFrame:
         """Claims still waiting for their sale: the pending part of the latest committed load."""
-        latest = self.committed(spark).agg(F.max("load").alias("load"))  # one row
+        latest = self._commits(spark).agg(F.max_by("load", F.struct("sequence", "load")).alias("load"))  # one row
         pending = self.read(spark, "pending", CLAIM_FEED.schema)
         return pending.join(F.broadcast(latest), "load", "left_semi").select(*CLAIM_FEED.column_names)
 
@@ -369,7 +382,7 @@ def commit_load(
     arrived_path = f"{target.part('incoming')}/load={load}"
     incoming.withColumn("line_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(arrived_path)
     arrived = spark.read.parquet(arrived_path)
-    small = has_at_most(arrived, DEFAULT_BROADCAST_MAX_ROWS)
+    small = fits_broadcast(arrived, DEFAULT_BROADCAST_MAX_ROWS)
     stage = f"{target.part('staged')}/load={load}"
     classify(arrived, small).write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -403,7 +416,8 @@ def commit_load(
     appended = spark.read.schema(target.table.schema).parquet(rows_path)
     for part, derive in (derived or {}).items():
         derive(appended).write.mode("errorifexists").parquet(f"{target.part(part)}/load={load}")
-    written.select("batch_id").distinct().write.mode("errorifexists").parquet(f"{target.part('batches')}/load={load}")
+    commit = written.select("batch_id").distinct().withColumn("sequence", F.lit(target.next_sequence(spark)).cast("long"))
+    commit.write.mode("errorifexists").parquet(f"{target.part('batches')}/load={load}")
     return load
 
 
@@ -564,6 +578,22 @@ def ingest_sale_feed(spark: SparkSession, source: str, target: LoadTarget | None
     return target.load_rows(spark, load)
 
 
+def with_loads(
+    spark: SparkSession, source: "str | RetailTables", sales: LoadTarget | None = None, claims: LoadTarget | None = None
+) -> RetailTables:
+    """The retail tables with all rows appended by committed loads, for any analysis to read.
+
+    Nothing is copied: the export and the loads' files are read as one table.
+    """
+    t = as_tables(spark, source)
+    return replace(
+        t,
+        sales=t.sales.unionByName(sales.rows(spark)) if sales else t.sales,
+        claims=t.claims.unionByName(claims.rows(spark)) if claims else t.claims,
+        claim_sales=None,
+    )
+
+
 def parent_sales(spark: SparkSession, t: RetailTables, sales: LoadTarget | None) -> DataFrame:
     """Sale ids a claim may refer to: the sales export plus sales appended to ``sales``."""
     parents = t.sales.select("sale_id")

@@ -25,13 +25,12 @@ ADVISORY_PARTITION_BYTES = 256 * MB
 # Share of the scanned bytes that reaches the largest shuffle: a fact-to-fact join moves
 # a few narrow columns of each fact, never whole rows.
 SHUFFLED_SHARE = 0.25
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Settings for a run reading ``input_bytes`` of Parquet on ``total_cores`` cores."""
     by_volume = math.ceil(input_bytes * SHUFFLED_SHARE / ADVISORY_PARTITION_BYTES)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, by_volume))
+    partitions = max(2 * total_cores, by_volume)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +34,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RetailTables:
     """The five retail tables as DataFrames.
 
-    ``dim(name)`` returns a dimension ready to join: marked for broadcast when a bounded
-    read proves it small in rows and in bytes (string lengths plus a fixed allowance per
-    value), otherwise left for a shuffled join. The three dimensions are measured
-    together in one job, and each read stops after ``broadcast_max_rows + 1`` rows.
+    ``dim(name)`` returns a dimension ready to join: marked for broadcast when its count
+    and size prove it small, otherwise left for a shuffled join. A dimension is measured
+    when an analysis first joins it.
     """
 
     stores: DataFrame
@@ -52,7 +50,7 @@ class RetailTables:
     # (see ``shopfloor.plans.warranty.with_claim_sales``); warranty analyses then read it
     # instead of joining the two fact tables again.
     claim_sales: DataFrame | None = None
-    _fits: dict[str, bool] | None = field(default=None, repr=False)
+    _fits: dict[str, bool] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -63,32 +61,23 @@ class RetailTables:
             "warranty_claims": self.claims,
         }[name]
 
-    def _measure(self) -> dict[str, bool]:
-        if self._fits is None:
-            limit = self.broadcast_max_rows
-            probes = [
-                getattr(self, name).limit(limit + 1).select(F.lit(name).alias("dimension"), _row_bytes(getattr(self, name)))
-                for name in DIMENSIONS
-            ]
-            sizes = {
-                r["dimension"]: (r["n_rows"], r["n_bytes"])
-                for r in reduce(DataFrame.unionAll, probes)
-                .groupBy("dimension")
-                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("row_bytes").alias("n_bytes"))
-                .collect()
-            }
-            self._fits = {
-                name: sizes.get(name, (0, 0))[0] <= limit and (sizes.get(name, (0, 0))[1] or 0) <= self.broadcast_max_bytes
-                for name in DIMENSIONS
-            }
-        return self._fits
+    def _measure(self, name: str) -> bool:
+        if name not in self._fits:
+            self._fits[name] = fits_broadcast(getattr(self, name), self.broadcast_max_rows, self.broadcast_max_bytes)
+        return self._fits[name]
 
     def dim(self, name: str) -> DataFrame:
         df = getattr(self, name)
-        return F.broadcast(df) if self._measure()[name] else df
+        return F.broadcast(df) if self._measure(name) else df
 
     def dim_is_broadcast(self, name: str) -> bool:
-        return self._measure()[name]
+        return self._measure(name)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is small in rows and in bytes; every task sends one pair of sums."""
+    n_rows, n_bytes = df.select(_row_bytes(df)).agg(F.count(F.lit(1)), F.sum("row_bytes")).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
 
 
 def _row_bytes(df: DataFrame):

@@ -42,22 +42,28 @@ def new_location(spark: SparkSession, kind: str) -> str:
 def replace_table(
     spark: SparkSession, df: DataFrame, qualified_name: str, location: str, options: dict[str, str] | None = None
 ) -> DataFrame:
-    """Write ``df`` to ``location`` and point the external table ``qualified_name`` at it.
+    """Write ``df`` to ``location``, then point the external table ``qualified_name`` at it.
 
-    An existing external entry of that name is unregistered first (its files stay);
-    a managed table of that name is never touched.
+    Until all files are written the table shows its earlier content, and a failed write
+    changes nothing. Earlier files stay; a managed table of that name is never touched.
     """
     namespace, _, name = qualified_name.rpartition(".")
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    if spark.catalog.tableExists(qualified_name):
-        table = spark.catalog.getTable(qualified_name)
-        if (table.tableType or "").upper() != "EXTERNAL":
-            raise ValueError(f"{qualified_name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {quote(qualified_name)}")
-    writer = df.write.format("parquet").mode("errorifexists").option("path", location).options(**(options or {}))
-    writer.saveAsTable(qualified_name)
-    return spark.table(qualified_name)
+    known = spark.catalog.tableExists(qualified_name)
+    if known and (spark.catalog.getTable(qualified_name).tableType or "").upper() != "EXTERNAL":
+        raise ValueError(f"{qualified_name} is a managed table; refusing to replace it")
+    df.write.mode("errorifexists").options(**(options or {})).parquet(location)
+    written = spark.read.parquet(location)
+    if known and spark.table(quote(qualified_name)).schema == written.schema:
+        escaped = location.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote(qualified_name)} SET LOCATION '{escaped}'")
+        spark.catalog.refreshTable(quote(qualified_name))
+    else:
+        if known:
+            spark.sql(f"DROP TABLE {quote(qualified_name)}")
+        spark.catalog.createTable(quote(qualified_name), path=location, source="parquet", schema=written.schema)
+    return spark.table(quote(qualified_name))
 
 
 def quote(qualified_name: str) -> str:

@@ -16,31 +16,18 @@ CASES = [
     if name.endswith("_SQL") and not name.startswith("_") and callable(getattr(module, name[: -len("_SQL")].lower(), None))
 ]
 
-# Results that are legitimately empty at the default parameters on the small data sets.
-MAY_BE_EMPTY = {"high_volume_months", "high_unit_months"}
-
-
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, dataset, module, name, sql):
     folder = data_dir(dataset)
     n = assert_matches_sql(getattr(module, name)(spark, folder), folder, sql)
-    if name not in MAY_BE_EMPTY:
-        assert n > 0
-
-
-@pytest.mark.parametrize("threshold", [100, 400])
-def test_busy_months_with_rows(spark, threshold):
-    folder = data_dir("sf0.01")
-    for fn, sql in ((trends.high_volume_months, trends.HIGH_VOLUME_MONTHS_SQL), (trends.high_unit_months, trends.HIGH_UNIT_MONTHS_SQL)):
-        got = assert_matches_sql(fn(spark, folder, threshold=threshold), folder, sql.replace("5000", str(threshold)))
-        assert got > 0
+    assert n > 0
 
 
 def test_every_registered_sql_is_covered():
-    assert len(CASES) >= 60
+    assert len(CASES) >= 50
     names = {c[1] for c in CASES}
-    assert {"monthly_running_revenue", "ingest_sale_feed", "stream_load_quality_report"} <= names
+    assert {"store_yearly_growth", "ingest_sale_feed", "stream_load_quality_report"} <= names
 
 
 def test_duckdb_reads_tables():

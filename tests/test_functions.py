@@ -45,10 +45,10 @@ def test_month_diff_counts_boundaries(spark):
 
 
 def test_scale_settings_grow_with_volume():
-    from shopfloor.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+    from shopfloor.session import scale_settings
 
     small = scale_settings(50 * 1024**2, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 * 1024**4, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 102400 or int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(big["spark.sql.shuffle.partitions"]) == 102400
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

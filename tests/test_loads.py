@@ -184,3 +184,30 @@ def test_claim_load_rerun_appends_nothing(spark, tmp_path):
     assert claims.rows(spark).count() == n_first
     reasons = {r["reason"] for r in spark.read.parquet(claims.part("quarantine")).select("reason").distinct().collect()}
     assert reasons and None not in reasons
+
+
+def test_failed_write_keeps_the_table(spark, tmp_path):
+    from shopfloor.storage import replace_table
+
+    replace_table(spark, spark.range(3), "replace_test.numbers", str(tmp_path / "first"))
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") < 9, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up for the test"):
+        replace_table(spark, broken.select(F.col("id").cast("long")), "replace_test.numbers", str(tmp_path / "second"))
+    assert spark.table("replace_test.numbers").count() == 3
+    replace_table(spark, spark.range(7), "replace_test.numbers", str(tmp_path / "third"))
+    assert spark.table("replace_test.numbers").count() == 7
+    replace_table(spark, spark.range(2).withColumn("more", F.lit("x")), "replace_test.numbers", str(tmp_path / "fourth"))
+    assert spark.table("replace_test.numbers").columns == ["id", "more"]
+
+
+def test_analyses_read_what_loads_append(spark, tmp_path):
+    from shopfloor.plans import stores
+
+    folder = data_dir("sf0.001")
+    target = LoadTarget(str(tmp_path / "sales"), "sale")
+    appended = loads.ingest_sale_feed(spark, folder, target)
+    units = appended.agg(F.sum("quantity")).first()[0]
+    total = lambda source: sum(r.total_units or 0 for r in stores.units_per_store(spark, source).collect())
+    known = appended.join(spark.read.parquet(f"{folder}/stores.parquet"), "store_id", "left_anti").agg(F.sum("quantity")).first()[0] or 0
+    assert total(loads.with_loads(spark, folder, target)) == total(folder) + units - known
+    assert loads.ingest_sale_feed(spark, folder, target).count() == 0
