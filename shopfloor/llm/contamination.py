@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ def find_contamination(
                         for f, w, s in zip(least[at].view(np.int64).tolist(), window[at].view(np.int64).tolist(), at.tolist())
                     ]
                 counts.append(len(hashes))
-                keys.append(int(window_hashes(hashes, len(hashes)).view(np.int64)[0]) if len(hashes) else 0)
+                keys.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63))
                 hits.append(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(hits, hits_type)],
