@@ -33,6 +33,13 @@ CYRILLIC_SYLLABLES = "ба бе бо да де до ва ве га го жа з
 MAX_ROUNDS = 100
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
+# A value after a key word and a sign, with or without white space and quotes around them. Only
+# the value is matched. Prose goes on after "secret: " and "token: ", so a bare word needs a digit there.
+_SIGN = r"(?i:passw(?:or)?d|secret|token|api[_-]?key)[\"'`]?\s{0,4}[=:]\s{0,4}"
+_ASSIGNED = (
+    rf"(?<=[=:\s\"'`])(?:(?<={_SIGN}\")[^\"\n]{{1,200}}(?=\")|(?<={_SIGN}')[^'\n]{{1,200}}(?=')"
+    rf"|(?<={_SIGN}[\"'`]?)(?:(?<!(?i:secret|token)\s{{0,4}}:\s{{1,4}})|(?=[^\s\d]*\d))(?![\"'`])[^\s,;]*[^\s,;.\"'`])"
+)
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
@@ -41,7 +48,7 @@ PATTERNS = {
     r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9]{20,})(?!\w)"
-    r"|(?<=\b(?:password|passwd|secret|token|api_key)[=:])[^\s,;]*[^\s,;.]",
+    rf"|{_ASSIGNED}",
     "given": rf"(?=\p{{Lu}})(?:{_GIVEN})(?![\p{{L}}])(?= \p{{Lu}}\p{{L}})",
     "family": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) )\p{{Lu}}[\p{{L}}'-]+",
 }
