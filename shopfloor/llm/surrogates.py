@@ -9,6 +9,11 @@ the key can tell the value.
 Two values could get the same surrogate, or one that belongs to somebody in the corpus. All
 distinct values are therefore checked together, and those that clash draw again until none
 does. Only these few need a look-up when texts are rewritten; the others follow from the hash.
+
+A person is found by a title or a listed given name before a capitalised one; from then on
+each of the names counts wherever the same text has it. Persons whose given name is not
+listed and who have no title are not found. Nor are Spanish phone numbers in three groups of
+three without a country code, which look like any large number.
 """
 
 from __future__ import annotations
@@ -18,21 +23,33 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm import given_names
 from shopfloor.llm.staging import stage
 
 # Given names by script and gender. A name is replaced by another of its list.
-GIVEN_NAMES = (
-    "Anna Maria Laura Julia Sarah Emma Sophie Claire Marie Carmen Lucía Elena Katharina Sabine Ingrid Alice".split(),
-    "Peter Thomas Michael David James Robert Pierre Jean Louis Carlos José Javier Hans Klaus Stefan Paul".split(),
-    "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    "Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил".split(),
-)
+GIVEN_NAMES = (given_names.LATIN_WOMEN, given_names.LATIN_MEN, given_names.CYRILLIC_WOMEN, given_names.CYRILLIC_MEN)
 TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 LATIN_SYLLABLES = "ba be bo da de do fa fe ga go ha he ka ko la le lo ma me mo na ne no pa po ra re ro sa so ta to".split()
 CYRILLIC_SYLLABLES = "ба бе бо да де до ва ве га го жа за ка ко ла ле ло ма ме мо на не но па по ра ре ро са со та то".split()
 MAX_ROUNDS = 100
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of ``words`` that reads shared beginnings once."""
+    following: dict[str, list[str]] = {}
+    for word in words:
+        if word:
+            following.setdefault(word[0], []).append(word[1:])
+    rest = "|".join(first + _any_of(ends) for first, ends in following.items())
+    return f"(?:{rest})" + "?" * ("" in words) if rest else ""
+
+
+_GIVEN = _any_of([name for names in GIVEN_NAMES for name in names])
+_GIVENS = rf"{_GIVEN}(?:[ -]{_GIVEN})*(?: \p{{Lu}}\.)* "
+PERSON = (
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.? )+(?:{_GIVENS})?|{_GIVENS})"
+    r"(?:(?:von|van|vom|zu|de|del|der|den|la|le|di|da|du|dos) ){0,3}\p{Lu}(?=['’]?\p{L})\p{L}*(?:['’-]\p{L}{2,})*"
+)
 # A value after a key word and a sign, with or without white space and quotes around them. Only
 # the value is matched. Prose goes on after "secret: " and "token: ", so a bare word needs a digit there.
 _SIGN = r"(?i:passw(?:or)?d|secret|token|api[_-]?key)[\"'`]?\s{0,4}[=:]\s{0,4}"
@@ -40,32 +57,42 @@ _ASSIGNED = (
     rf"(?<=[=:\s\"'`])(?:(?<={_SIGN}\")[^\"\n]{{1,200}}(?=\")|(?<={_SIGN}')[^'\n]{{1,200}}(?=')"
     rf"|(?<={_SIGN}[\"'`]?)(?:(?<!(?i:secret|token)\s{{0,4}}:\s{{1,4}})|(?=[^\s\d]*\d))(?![\"'`])[^\s,;]*[^\s,;.\"'`])"
 )
+_SUBSCRIBER = r"(?:\d{2,4}(?:[ -]\d{2,4}){1,2}|\d{5,9})(?!\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
+    "phone": r"\+3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)"
+    rf"|\+4[1349][ .-]?(?:\(0\)[ .-]?)?(?:\(\d{{2,5}}\)|\d{{2,5}})[ ./-]{{1,3}}{_SUBSCRIBER}"
+    r"|\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+    r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)"
+    r"|(?<![\d.,+-])(?:0[1-9](?:[ .-]?\d\d){4}|[6-9]\d\d \d\d \d\d \d\d|9\d \d{3} \d\d \d\d)(?![.,-]?\d)"
+    rf"|(?<![\d.,+-])(?:\(0[1-9]\d{{1,4}}\)|0[1-9]\d{{1,4}})[ /-]{{1,3}}{_SUBSCRIBER}",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9]{20,})(?!\w)"
     rf"|{_ASSIGNED}",
-    "given": rf"(?=\p{{Lu}})(?:{_GIVEN})(?![\p{{L}}])(?= \p{{Lu}}\p{{L}})",
-    "family": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) )\p{{Lu}}[\p{{L}}'-]+",
 }
-ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+# What is found starts with a digit, "+" or "(", or else not within a word; most places are passed over by that.
+ANY = rf"(?:(?=[\d+(])|(?<![a-zA-Z]))(?:{'|'.join(f'(?:{pattern})' for pattern in PATTERNS.values())})"
+# Length of country codes: all that begin otherwise have three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(0\)"
+
+
+def _listed(names: list[str]) -> Column:
+    return F.split(F.lit(" ".join(names)), " ")
 
 
 def _kind(found: Column) -> Column:
     digits = F.char_length(F.regexp_replace(found, "\\D", ""))
-    names = F.array(*(F.lit(name) for group in GIVEN_NAMES for name in group))
+    names = _listed([name for group in GIVEN_NAMES for name in group])
     return (
         F.when(found.contains("@") & found.rlike(f"^{PATTERNS['email']}$"), "email")
         .when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address")
         .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social")
         .when(found.rlike(r"^[\d -]+$") & (digits >= 13), "card")
-        .when(found.rlike(r"^[+(\d][\d ().-]+$") & (digits >= 8), "phone")
+        .when(found.rlike(r"^[+(\d][\d ()./-]+$") & (digits >= 8), "phone")
         .when(F.array_contains(names, found), "given")
-        .when(found.rlike(r"^\p{Lu}[\p{L}'-]+$") & ~found.rlike("^AKIA"), "family")
+        .when(found.rlike(r"^\p{Lu}[\p{L}'’-]+$") & ~found.rlike("^AKIA"), "family")
         .otherwise("secret")
     )
 
@@ -75,7 +102,7 @@ def _plain(kind: Column, found: Column) -> Column:
     digits = F.regexp_replace(found, "\\D", "")
     return (
         F.when(kind.isin("email", "family"), F.lower(found))
-        .when(kind == "phone", F.substring(digits, -10, 10))
+        .when(kind == "phone", F.regexp_replace(F.regexp_replace(found, COUNTRY, ""), r"^\D*0|\D", ""))
         .when(kind.isin("card", "social"), digits)
         .otherwise(found)
     )
@@ -120,7 +147,9 @@ def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
     card = F.concat(most, _check_digit(most))
     # Area codes and exchanges begin with 2 to 9.
     lead = lambda i: (number(i) % 8 + 2).cast("string")
-    phone = F.substring(F.concat(lead(1), F.substring(digits, 5, 2), lead(2), F.substring(digits, 7, 6)), -size, size)
+    american = F.concat(lead(1), F.substring(digits, 5, 2), lead(2), F.substring(digits, 7, 6))
+    # Elsewhere the first digit tells mobile numbers.
+    phone = F.when(size == 10, american).otherwise(F.concat(F.substring(plain, 1, 1), F.substring(digits, F.lit(5), size - 1)))
     only_hex = plain.rlike("^[0-9a-f]+$")
     prefix = F.regexp_extract(plain, "^(AKIA|gh[pousr]_|sk-)", 1)
     shaped = F.transform(
@@ -153,7 +182,7 @@ def _other_given(found: Column, key: str) -> Column:
     """Another given name of the same script and gender; different names stay different."""
     result = found
     for names in GIVEN_NAMES:
-        listed = F.array(*map(F.lit, names))
+        listed = _listed(names)
         step = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)) + 1
         at = F.array_position(listed, found)
         result = F.when(at > 0, F.element_at(listed, (F.pmod(at - 1 + step, F.lit(len(names))) + 1).cast("int"))).otherwise(result)
@@ -182,8 +211,24 @@ def _entity(found: Column) -> Column:
     return F.transform(F.array(_kind(found)), lambda kind: F.struct(kind.alias("kind"), _plain(kind, found).alias("plain")))[0]
 
 
-def _found(text_column: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(ANY), F.lit(0))
+def _names(text: Column) -> Column:
+    """Names of the persons in a text, each once."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda name: F.split(name, r" |-(?=\p{Lu})")))
+    names = F.array_distinct(F.filter(words, lambda word: word.rlike(r"^\p{Lu}[\p{L}'’-]+$") & ~word.isin(TITLES)))
+    family = F.filter(names, lambda name: _kind(name) == "family")
+    return F.array_union(names, F.transform(family, F.upper))
+
+
+def _pattern(names: Column) -> Column:
+    """What is replaced in a text with these names."""
+    mentions = F.concat(F.lit(ANY + r"|(?=\p{Lu})(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, mentions).otherwise(F.lit(ANY))
+
+
+def _with_found(rows: DataFrame) -> DataFrame:
+    """``rows`` with the names in their ``body`` and all that is to be replaced there."""
+    named = rows.withColumn("names", _names(F.coalesce("body", F.lit(""))))
+    return named.withColumn("found", F.regexp_extract_all(F.coalesce("body", F.lit("")), _pattern(F.col("names")), F.lit(0)))
 
 
 def assign_draws(values: DataFrame, key: str) -> DataFrame:
@@ -214,7 +259,8 @@ def replace_personal_data(
     """
     key = key or secrets.token_hex(32)
     mentions = stage(
-        docs.select(F.col(id_column).alias("id"), F.explode(F.array_distinct(_found(text_column))).alias("found"))
+        _with_found(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body")))
+        .select("id", F.explode(F.array_distinct("found")).alias("found"))
         .select("id", _entity(F.col("found")).alias("entity"))
         .select("id", "entity.*")
         .where("kind <> 'given'")
@@ -236,12 +282,12 @@ def replace_personal_data(
 
         return F.transform(F.array(_entity(found)), spelled)[0]
 
-    between = F.split(F.col("body"), ANY)
+    between = F.split(F.col("body"), _pattern(F.col("names")))
     new_text = F.array_join(
         F.zip_with(between, F.transform("found", replaced), lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), ""
     )
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
-    rows = docs.select(row, F.col(id_column).alias("id"), F.col(text_column).alias("body"), _found(text_column).alias("found"))
+    rows = _with_found(docs.select(row, F.col(id_column).alias("id"), F.col(text_column).alias("body")))
     later = later.withColumnRenamed("id", "with_id")
     changed = rows.join(later, F.col("id").eqNullSafe(F.col("with_id")), "left").select(
         "row", F.when(F.size("found") > 0, new_text).otherwise(F.col("body")).alias("new_text")
