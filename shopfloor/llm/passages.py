@@ -8,7 +8,8 @@ Fenwick tree over the source's positions finds the best chain to continue. Chain
 are then aligned word by word, including what lies before, between and after the seeds.
 
 A passage may come from several sources in pieces, so aligned stretches that touch are
-joined before the least length is asked for.
+joined before the least length is asked for. Until then a single seed counts as well: the
+lines of a passage may each have a first document of their own.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ SEED_WORDS = 6
 SEED_WINDOW = 12
 # What a word of gap takes from a chain, in seeds: 25 words in both texts cost as much as a seed gives.
 GAP_COST = 0.02
-MIN_SEEDS = 2
 # An aligned stretch goes on over words that differ while this share of its words agrees.
 MIN_IDENTITY = 0.8
 # Words beside the outer seeds that are aligned as well.
@@ -194,7 +194,7 @@ def find_shared_passages(
                     found = [at]  # one unbroken run, as in copies
                 else:
                     xs, ys = at[:, 0].tolist(), at[:, 1].tolist()
-                    found = [at[chain] for chain in chain_seeds(xs, ys) if len(chain) >= MIN_SEEDS]
+                    found = [at[chain] for chain in chain_seeds(xs, ys)]
                 rows += [row] * len(found)
                 all_xs += [chain[:, 0] for chain in found]
                 all_ys += [chain[:, 1] for chain in found]
@@ -227,7 +227,7 @@ def find_shared_passages(
     firsts = seeded.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     firsts = spread(firsts.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at")))
     links = seeded.join(firsts, "seed").where("id <> source")
-    pairs = links.groupBy("id", "source").agg(F.collect_set(F.struct("at", "source_at")).alias("links")).where(F.size("links") >= MIN_SEEDS)
+    pairs = links.groupBy("id", "source").agg(F.collect_set(F.struct("at", "source_at")).alias("links"))
     chained = stage(pairs.mapInArrow(chains, f"id {id_type}, source {id_type}, xs array<int>, ys array<int>"), "chains")
 
     named = chained.select(F.explode(F.array("id", "source")).alias("id")).distinct()
