@@ -142,7 +142,7 @@ def pack_documents(
         for batch in batches:
             id_arrow_type = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                block.append((doc_id.as_py(), encode(encoding, text.as_py(), end_id)))
+                block.append((doc_id.as_py(), encode(encoding, text.as_py(), end_id, special=True)))
                 if len(block) == block_documents:
                     yield packed()
                     block.clear()

@@ -9,6 +9,8 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
+# The added token of the rank files; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -23,12 +25,13 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     """The encoding of ``rank_file``, loaded once in each Python worker."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
-def encode(encoding: tiktoken.Encoding, text: str | None, end_id: int, dtype: str = "<u4") -> np.ndarray:
+def encode(encoding: tiktoken.Encoding, text: str | None, end_id: int, dtype: str = "<u4", special: bool = False) -> np.ndarray:
     """Ids of ``text`` followed by ``end_id``; a null text has no ids of its own.
 
-    Strings that look like special tokens are ordinary text.
+    The string of the added token is ordinary text, or with ``special`` that token.
     """
-    return np.array([*encoding.encode_ordinary(text or ""), end_id], dtype=dtype)
+    ids = encoding.encode(text or "", allowed_special="all") if special else encoding.encode_ordinary(text or "")
+    return np.array([*ids, end_id], dtype=dtype)

@@ -18,7 +18,6 @@ def test_every_token_lies_in_one_piece(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string").repartition(2)
     pieces = pack_documents(docs, block_documents=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
