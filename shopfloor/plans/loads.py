@@ -9,11 +9,16 @@ Appends are written to a load target folder in parts, each partitioned by load:
 * ``rows``       the rows appended to the table;
 * ``quarantine`` rejected lines with their original text and reason;
 * ``pending``    (claims only) claims waiting for their sale to be loaded;
-* ``batches``    the hourly batch ids the load covered, written last as its commit mark.
+* ``commits``    numbered versions of the list of loads and of the hourly batches they
+  covered; the next version is a load's commit mark.
 
-Readers only see loads whose ``batches`` part exists, so a load that stops half-way is
+Readers only see loads that the newest version lists, so a load that stops half-way is
 invisible and is simply redone; a rerun skips batches already committed and appends
 nothing. Every step reads what the previous step wrote, which also cuts lineage.
+
+For recurring loads, ``LoadTarget.index_keys`` stores the keys of the table once, by a hash
+(``keys``). From then on a load looks its ids up in the parts they fall into, and in the
+latest loads, instead of reading all keys of the table.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ from shopfloor.operators.audits import length_audit, not_null_audit
 from shopfloor.operators.conform import conform_sale_lines
 from shopfloor.operators.dedupe import first_per_key
 from shopfloor.operators.joins import keys_present
+from shopfloor.operators.stored_keys import BUCKETS, StoredKeys, write_keys
 from shopfloor.schema import CLAIM_FEED, RETAIL_TABLES, STORE_SALES, WARRANTY_CLAIMS, TableSpec, field_metadata
 from shopfloor.sources.feeds import read_claim_feed, read_sale_feed
 from shopfloor.sources.tables import (
@@ -41,8 +47,11 @@ from shopfloor.sources.tables import (
     read_retail_tables,
 )
 from shopfloor.storage import new_location, quote, replace_table, run_id
+from shopfloor.versions import VersionLog
 
 APPENDED, KNOWN, REJECTED, PENDING = "appended", "known", "rejected", "pending"
+# Loads whose keys are looked up in their own rows before they join the stored keys.
+FOLD_LOADS = 16
 
 
 # --------------------------------------------------------------------------- tables
@@ -160,15 +169,16 @@ class LoadTarget:
     def part(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _commits(self, spark: SparkSession) -> DataFrame:
-        """Each load with its place in the order of commits."""
-        return self.read(spark, "batches", T.StructType([T.StructField("sequence", T.LongType())]))
+    @property
+    def log(self) -> VersionLog:
+        return VersionLog(self.part("commits"))
 
-    def next_sequence(self, spark: SparkSession) -> int:
-        return (self._commits(spark).agg(F.max("sequence")).first()[0] or 0) + 1
+    def loads(self, spark: SparkSession) -> list[str]:
+        """Ids of the committed loads, in the order of their commits."""
+        return self.log.latest(spark)[1].get("loads", [])
 
     def committed(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "batches", T.StructType([T.StructField("batch_id", T.LongType())])).select("load").distinct()
+        return spark.createDataFrame([(load,) for load in self.loads(spark)], "load string")
 
     def read(self, spark: SparkSession, part: str, schema: T.StructType, partition: str = "load") -> DataFrame:
         """One part of the target, every load (or snapshot); a part never written reads as empty."""
@@ -183,25 +193,76 @@ class LoadTarget:
     def committed_part(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
         return self.read(spark, part, schema).join(self.committed(spark), "load", "left_semi")
 
+    def _read_loads(self, spark: SparkSession, part: str, schema: T.StructType, loads: list[str]) -> DataFrame:
+        """A part that every load has, of the loads given; no other folder is listed."""
+        full = T.StructType(list(schema.fields) + [T.StructField("load", T.StringType())])
+        if not loads:
+            return spark.createDataFrame([], full)
+        paths = [f"{self.part(part)}/load={load}" for load in loads]
+        return spark.read.schema(full).option("basePath", self.part(part)).parquet(*paths)
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """Every row appended by a committed load."""
-        return self.committed_part(spark, "rows", self.table.schema).select(*self.table.column_names)
+        return self._read_loads(spark, "rows", self.table.schema, self.loads(spark)).select(*self.table.column_names)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return self.committed_part(spark, "lines", LINE_SCHEMAS[self.kind])
+        return self._read_loads(spark, "lines", LINE_SCHEMAS[self.kind], self.loads(spark))
 
     def loaded_batches(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([T.StructField("batch_id", T.LongType())])
-        return self.committed_part(spark, "batches", schema).select("batch_id").distinct()
+        batches = self.log.latest(spark)[1].get("batches", [])
+        return spark.createDataFrame([(batch,) for batch in batches], "batch_id long")
+
+    def _loaded_keys(self, spark: SparkSession, loads: list[str]) -> DataFrame:
+        rows = self._read_loads(spark, "rows", self.table.schema, loads)
+        return rows.select(F.col(self.table.key).alias("key"), F.lit(False).alias("exported"))
+
+    def index_keys(self, spark: SparkSession, exported: DataFrame, buckets: int = BUCKETS) -> None:
+        """Store the keys of the ``exported`` table and of all loads for look-ups by later loads.
+
+        Does nothing when they are stored already. Call it again with another number of
+        ``buckets`` to store them anew.
+        """
+        version, state = self.log.latest(spark)
+        if state.get("keys", {}).get("buckets") == buckets:
+            return
+        path = self.part(f"keys-{run_id()}")
+        loads = state.get("loads", [])
+        keys = exported.select(F.col(self.table.key).alias("key"), F.lit(True).alias("exported"))
+        write_keys(keys.unionByName(self._loaded_keys(spark, loads)), path, buckets)
+        keys_state = {"path": path, "buckets": buckets, "n_loads": len(loads)}
+        self.log.commit(spark, version + 1, state | {"keys": keys_state})
+
+    def stored_keys(self, spark: SparkSession) -> StoredKeys | None:
+        """The stored keys, with those of loads since; None before ``index_keys``."""
+        state = self.log.latest(spark)[1]
+        keys = state.get("keys")
+        if not keys:
+            return None
+        recent = state["loads"][keys["n_loads"] :] if "loads" in state else []
+        return StoredKeys(keys["path"], keys["buckets"], self._loaded_keys(spark, recent) if recent else None)
+
+    def commit(self, spark: SparkSession, load: str, batches: list[int]) -> None:
+        """Make ``load`` visible.
+
+        Every ``FOLD_LOADS`` loads, the keys of those before it go to the stored keys. They are
+        committed, so keys stored twice by an interrupted run do no harm.
+        """
+        version, state = self.log.latest(spark)
+        loads = state.get("loads", [])
+        keys = state.get("keys")
+        if keys and len(loads) - keys["n_loads"] >= FOLD_LOADS:
+            write_keys(self._loaded_keys(spark, loads[keys["n_loads"] :]), keys["path"], keys["buckets"])
+            state = state | {"keys": keys | {"n_loads": len(loads)}}
+        known = sorted({*state.get("batches", []), *batches})
+        self.log.commit(spark, version + 1, state | {"loads": [*loads, load], "batches": known})
 
     def load_rows(self, spark: SparkSession, load: str) -> DataFrame:
         return spark.read.schema(self.table.schema).parquet(f"{self.part('rows')}/load={load}")
 
     def pending(self, spark: SparkSession) -> DataFrame:
         """Claims still waiting for their sale: the pending part of the latest committed load."""
-        latest = self._commits(spark).agg(F.max_by("load", F.struct("sequence", "load")).alias("load"))  # one row
-        pending = self.read(spark, "pending", CLAIM_FEED.schema)
-        return pending.join(F.broadcast(latest), "load", "left_semi").select(*CLAIM_FEED.column_names)
+        pending = self._read_loads(spark, "pending", CLAIM_FEED.schema, self.loads(spark)[-1:])
+        return pending.select(*CLAIM_FEED.column_names)
 
     def derived(self, spark: SparkSession, part: str, schema: T.StructType) -> DataFrame:
         """A per-load derived part, over committed loads only."""
@@ -258,7 +319,7 @@ class LoadTarget:
         return snap
 
     def has_committed(self, spark: SparkSession, load_prefix: str) -> bool:
-        return self.committed(spark).where(F.col("load").startswith(load_prefix)).limit(1).count() > 0
+        return any(load.startswith(load_prefix) for load in self.loads(spark))
 
 
 def _first_reason(*checks: tuple[Column, str]) -> Column:
@@ -276,11 +337,23 @@ def _flag_present(df: DataFrame, present: DataFrame, key: str, flag: str) -> Dat
     return df.join(present.select(key).withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
 
 
+def _stored(keys: "DataFrame | StoredKeys", lines: DataFrame, key: str, small: bool | None) -> DataFrame:
+    if isinstance(keys, StoredKeys):
+        return keys.present(lines, key, small)
+    return keys_present(keys, lines, key, small=small)
+
+
 def classify_sale_lines(
-    typed: DataFrame, t: RetailTables, loaded_sales: DataFrame | None, small: bool | None = None
+    typed: DataFrame,
+    t: RetailTables,
+    loaded_sales: DataFrame | None,
+    small: bool | None = None,
+    keys: StoredKeys | None = None,
 ) -> DataFrame:
     """Typed sale lines given a rejection reason (or NULL) and a known-key flag.
 
+    Known sales are looked up in the stored ``keys``, or else in the exported and loaded sales.
+
     ``small`` says the lines are proven few enough to broadcast their key sets; None
     measures each key set instead.
     """
@@ -295,10 +368,12 @@ def classify_sale_lines(
         (F.col("store_id").isNotNull() & ~F.col("_store_ok"), "unknown_store"),
         (F.col("product_id").isNotNull() & ~F.col("_product_ok"), "unknown_product"),
     )
-    existing = t.sales.select("sale_id")
-    if loaded_sales is not None:
-        existing = existing.unionByName(loaded_sales.select("sale_id"))
-    typed = _flag_present(typed, keys_present(existing, typed, "sale_id", small=small), "sale_id", "_known")
+    existing = keys
+    if existing is None:
+        existing = t.sales.select("sale_id")
+        if loaded_sales is not None:
+            existing = existing.unionByName(loaded_sales.select("sale_id"))
+    typed = _flag_present(typed, _stored(existing, typed, "sale_id", small), "sale_id", "_known")
     return typed.select(
         *[c for c in typed.columns if not c.startswith("_") and c != "accepted"],
         reason.alias("reason"),
@@ -311,9 +386,10 @@ def classify_claim_lines(
     feed: DataFrame,
     t: RetailTables,
     loaded_claims: DataFrame | None,
-    parents: DataFrame | None,
+    parents: "DataFrame | StoredKeys | None",
     wait_for_sales: bool = False,
     small: bool | None = None,
+    keys: StoredKeys | None = None,
 ) -> DataFrame:
     """Each claim line given a rejection reason (or NULL), a known flag and a waiting flag.
 
@@ -321,11 +397,16 @@ def classify_claim_lines(
     load is known and dropped. ``parents`` None switches the sale check off; with
     ``wait_for_sales`` a claim whose sale is not loaded yet waits instead of being rejected.
     """
-    lines = _flag_present(feed, keys_present(t.claims, feed, "claim_id", small=small), "claim_id", "_exported")
-    if loaded_claims is not None:
-        lines = _flag_present(lines, keys_present(loaded_claims, lines, "claim_id", small=small), "claim_id", "_known")
+    if keys is not None:
+        present = keys.present(feed, "claim_id", small)
+        lines = feed.join(present.select("claim_id", F.col("exported").alias("_exported")), "claim_id", "left")
+        lines = lines.withColumn("_known", F.coalesce(~F.col("_exported"), F.lit(False))).fillna({"_exported": False})
     else:
-        lines = lines.withColumn("_known", F.lit(False))
+        lines = _flag_present(feed, keys_present(t.claims, feed, "claim_id", small=small), "claim_id", "_exported")
+        if loaded_claims is not None:
+            lines = _flag_present(lines, keys_present(loaded_claims, lines, "claim_id", small=small), "claim_id", "_known")
+        else:
+            lines = lines.withColumn("_known", F.lit(False))
     checks = [
         (_length_over("claim_id", 50), "claim_id_too_long"),
         (_length_over("sale_id", 50), "sale_id_too_long"),
@@ -334,7 +415,7 @@ def classify_claim_lines(
     ]
     waiting = F.lit(False)
     if parents is not None:
-        lines = _flag_present(lines, keys_present(parents, lines, "sale_id", small=small), "sale_id", "_parent")
+        lines = _flag_present(lines, _stored(parents, lines, "sale_id", small), "sale_id", "_parent")
         orphan = F.col("sale_id").isNotNull() & ~F.col("_parent")
         if wait_for_sales:
             # Every line of a claim id waits while one of its lines waits for its sale, so
@@ -416,8 +497,8 @@ def commit_load(
     appended = spark.read.schema(target.table.schema).parquet(rows_path)
     for part, derive in (derived or {}).items():
         derive(appended).write.mode("errorifexists").parquet(f"{target.part(part)}/load={load}")
-    commit = written.select("batch_id").distinct().withColumn("sequence", F.lit(target.next_sequence(spark)).cast("long"))
-    commit.write.mode("errorifexists").parquet(f"{target.part('batches')}/load={load}")
+    batches = written.select("batch_id").where("batch_id IS NOT NULL").distinct().collect()  # one row for each hour
+    target.commit(spark, load, [row.batch_id for row in batches])
     return load
 
 
@@ -441,10 +522,11 @@ def load_sale_lines(
     """
     load = load or run_id()
     lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
-    loaded = target.rows(spark)
+    keys = target.stored_keys(spark)
+    loaded = None if keys else target.rows(spark)
 
     def classify(arrived: DataFrame, small: bool) -> DataFrame:
-        return classify_sale_lines(arrived, t, loaded, small)
+        return classify_sale_lines(arrived, t, loaded, small, keys)
 
     return commit_load(spark, target, conform_sale_lines(lines), classify, "sale_id", SALE_ORDER, load, derived)
 
@@ -454,7 +536,7 @@ def load_claim_lines(
     t: RetailTables,
     feed: DataFrame,
     target: LoadTarget,
-    parents: DataFrame | None,
+    parents: "DataFrame | StoredKeys | None",
     load: str | None = None,
     skip_loaded_batches: bool = True,
     wait_for_sales: bool = False,
@@ -463,10 +545,11 @@ def load_claim_lines(
     """Append the claims of ``feed`` into ``target``; returns the load id."""
     load = load or run_id()
     lines = _unloaded(feed, target, spark) if skip_loaded_batches else feed
-    loaded = target.rows(spark)
+    keys = target.stored_keys(spark)
+    loaded = None if keys else target.rows(spark)
 
     def classify(arrived: DataFrame, small: bool) -> DataFrame:
-        return classify_claim_lines(arrived, t, loaded, parents, wait_for_sales, small)
+        return classify_claim_lines(arrived, t, loaded, parents, wait_for_sales, small, keys)
 
     return commit_load(spark, target, lines, classify, "claim_id", CLAIM_ORDER, load, derived)
 
@@ -594,8 +677,10 @@ def with_loads(
     )
 
 
-def parent_sales(spark: SparkSession, t: RetailTables, sales: LoadTarget | None) -> DataFrame:
+def parent_sales(spark: SparkSession, t: RetailTables, sales: LoadTarget | None) -> "DataFrame | StoredKeys":
     """Sale ids a claim may refer to: the sales export plus sales appended to ``sales``."""
+    if sales is not None and (keys := sales.stored_keys(spark)):
+        return keys
     parents = t.sales.select("sale_id")
     if sales is not None:
         parents = parents.unionByName(sales.rows(spark).select("sale_id"))
