@@ -33,7 +33,7 @@ def repeat_claim_sales(spark: SparkSession, source: "str | RetailTables") -> Dat
     share = F.col("repeat_sales") / F.col("claimed_sales")
     return named.select(
         "product_id", "product_name", "claimed_sales", "repeat_sales", share.alias("repeat_share"), "max_claims"
-    )
+    ).distinct()
 
 
 REPEAT_CLAIM_SALES_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import revenue
 from shopfloor.operators.layout import cluster_by
+from shopfloor.plans.clustered import PRODUCT, STORE_DATE, ClusteredSales
 from shopfloor.schema import STORE_SALES
 from shopfloor.sources.tables import RetailTables, as_tables
 from shopfloor.storage import new_location, replace_table
@@ -115,14 +116,20 @@ LEFT JOIN products p ON s.product_id = p.product_id
 
 def read_store_date_range(
     spark: SparkSession,
-    source: "str | RetailTables",
+    source: "str | RetailTables | ClusteredSales",
     store: str = "ST001",
     start: dt.date = dt.date(2024, 1, 1),
     end: dt.date = dt.date(2024, 7, 1),
 ) -> DataFrame:
-    """One store's sales with ``start <= sale_date < end``; both tests reach the Parquet scan."""
-    t = as_tables(spark, source)
-    return t.sales.where(
+    """One store's sales with ``start <= sale_date < end``; both tests reach the Parquet scan.
+
+    Of clustered sales, only the slices for that store and time are opened.
+    """
+    if isinstance(source, ClusteredSales):
+        sales = source.read(spark, STORE_DATE, (store, start), (store, end))
+    else:
+        sales = as_tables(spark, source).sales
+    return sales.where(
         (F.col("store_id") == F.lit(store)) & (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))
     )
 
@@ -133,10 +140,15 @@ WHERE store_id = 'ST001' AND sale_date >= DATE '2024-01-01' AND sale_date < DATE
 """
 
 
-def read_product_sales(spark: SparkSession, source: "str | RetailTables", product: str = "PR-00001") -> DataFrame:
-    """All sales of one product, compared exactly."""
-    t = as_tables(spark, source)
-    return t.sales.where(F.col("product_id") == F.lit(product))
+def read_product_sales(
+    spark: SparkSession, source: "str | RetailTables | ClusteredSales", product: str = "PR-00001"
+) -> DataFrame:
+    """All sales of one product, compared exactly; of clustered sales, only its slices are opened."""
+    if isinstance(source, ClusteredSales):
+        sales = source.read(spark, PRODUCT, (product,), (product,))
+    else:
+        sales = as_tables(spark, source).sales
+    return sales.where(F.col("product_id") == F.lit(product))
 
 
 READ_PRODUCT_SALES_SQL = """

@@ -201,9 +201,10 @@ class LoadTarget:
         paths = [f"{self.part(part)}/load={load}" for load in loads]
         return spark.read.schema(full).option("basePath", self.part(part)).parquet(*paths)
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """Every row appended by a committed load."""
-        return self._read_loads(spark, "rows", self.table.schema, self.loads(spark)).select(*self.table.column_names)
+    def rows(self, spark: SparkSession, loads: list[str] | None = None) -> DataFrame:
+        """Every row appended by a committed load, or by the ``loads`` given."""
+        loads = self.loads(spark) if loads is None else loads
+        return self._read_loads(spark, "rows", self.table.schema, loads).select(*self.table.column_names)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         return self._read_loads(spark, "lines", LINE_SCHEMAS[self.kind], self.loads(spark))

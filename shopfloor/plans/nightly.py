@@ -44,7 +44,9 @@ def restated_months(before: RetailTables, new_sales: DataFrame, new_claims: Data
 
     claims = before.claims.select("sale_id", F.lit(0).alias("late")).unionByName(new_claims.select("sale_id", F.lit(1).alias("late")))
     per_sale = claims.groupBy("sale_id").agg(F.count(F.lit(1)).alias("claims"), F.sum("late").alias("new_claims"))
-    prices = before.dim("products").select("product_id", "price")
+    # One row for each product, so that a repeated one doesn't repeat its sales.
+    prices = before.products.groupBy("product_id").agg(F.max("price").alias("price"))
+    prices = F.broadcast(prices) if before.dim_is_broadcast("products") else prices
     priced = sales.join(per_sale, "sale_id", "left").join(prices, "product_id", "left")
 
     def total(value: Column, name: str) -> Column:

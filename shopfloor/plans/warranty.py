@@ -212,18 +212,6 @@ def claim_rate_per_country(spark: SparkSession, source: "str | RetailTables") ->
     return per_country.select("total_sales", "total_claims", "country", per.alias("per")).orderBy(F.desc("per"))
 
 
-CLAIM_RATE_PER_COUNTRY_SQL = f"""
-WITH c AS (
-  SELECT SUM(s.quantity) AS total_sales, COUNT(w.claim_id) AS total_claims, st.country
-  FROM store_sales s JOIN stores st ON s.store_id = st.store_id JOIN warranty_claims w ON s.sale_id = w.sale_id
-  GROUP BY st.country
-)
-SELECT CAST(total_sales AS BIGINT) AS total_sales, CAST(total_claims AS BIGINT) AS total_claims, country,
-       COALESCE({half_up_sql("total_claims", "total_sales")}, CAST(0 AS DECIMAL(10,2))) AS per
-FROM c ORDER BY per DESC
-"""
-
-
 def claim_probability_per_country(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
     """Percentage of sale rows per country that received at least one claim."""
     t = as_tables(spark, source)

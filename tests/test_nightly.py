@@ -125,3 +125,11 @@ def test_premium_demand(spark):
         ("USA", 2023, 2, 10, 1, 0.5, 0.1, None),
         ("USA", 2024, 2, 4, 0, 0.0, 0.0, -100.0),
     ]
+
+
+def test_repeated_products_change_nothing(spark):
+    plain, repeated = edge_tables(spark), edge_tables(spark, products=[*PRODUCTS, *PRODUCTS])
+    new_sales = spark.createDataFrame([("X90", D(2024, 1, 9), "S2", "P5", 3)], plain.sales.schema)
+    new_claims = spark.createDataFrame([("K1", None, "X1", None), ("K2", None, "X1", None)], plain.claims.schema)
+    for report in (lambda t: nightly.restated_months(t, new_sales, new_claims), lambda t: durability.repeat_claim_sales(spark, t)):
+        assert rows(report(plain)) == rows(report(repeated)) != []
