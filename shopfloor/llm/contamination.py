@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.staging import stage
+from shopfloor.llm.staging import number_rows, stage
 from shopfloor.llm.words import hash_words, plain_words, utf8, window_hashes
 
 WINDOW_WORDS = 13
@@ -195,7 +195,12 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated with benchmark items."""
-    dropped = find_contamination(docs, items, id_column, text_column).where("contaminated").select(id_column)
-    return docs.join(stage(dropped, "dropped-contaminated"), id_column, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated with benchmark items.
+
+    Each row is judged by its own text, whether its id is missing, repeated or its own.
+    """
+    rows = number_rows(docs)
+    texts = rows.select("number", F.col("row")[text_column].alias("text"))
+    dropped = find_contamination(texts, items, "number").where("contaminated").select("number")
+    return rows.join(stage(dropped, "dropped-contaminated"), "number", "left_anti").select("row.*")

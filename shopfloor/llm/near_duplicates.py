@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
-from shopfloor.llm.staging import spread, stage
+from shopfloor.llm.staging import number_rows, spread, stage
 from shopfloor.llm.words import hash_words, mix, spaced_words, utf8, window_hashes
 
 SHINGLE_WORDS = 5
@@ -48,6 +48,11 @@ def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(shingle_words, len(words)))) if len(words) else words
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """A number for the whole set."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
 @lru_cache(maxsize=4)
 def _borrowing_order(n_bins: int) -> np.ndarray:
     """For each bin, the order in which it looks for a filled one."""
@@ -83,7 +88,7 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, bins_per_band: in
                 rows.append(
                     (
                         len(shingles),
-                        np.int64(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)),
+                        set_key(shingles),
                         np.array(per_band, np.uint64).view(np.int64),
                     )
                 )
@@ -98,29 +103,29 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, bins_per_band: in
     return docs.mapInArrow(make, f"id {id_type}, n_shingles long, set_key long, bands array<long>")
 
 
-def _shingle_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int, n_bins: int) -> DataFrame:
-    """(id, shingles, bins, short) of the documents in ``nodes``: the full set, the low byte of
-    each bin of the sketch, and the low 16 bits of each shingle."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int, n_bins: int) -> DataFrame:
+    """(node, shingles, bins, short) of the documents with ``ids``: the key of the set, the full
+    set, the low byte of each bin of the sketch, and the low 16 bits of each shingle."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text, shingle_words) for text in utf8(batch.column(1))]
-            columns = (
+            found = [own for own in (shingle_set(text, shingle_words) for text in utf8(batch.column(1))) if len(own)]
+            columns = [
+                pa.array([set_key(s) for s in found], pa.int64()),
                 pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                pa.array([sketch(s, n_bins).astype(np.uint8).tobytes() if len(s) else b"" for s in found], pa.binary()),
+                pa.array([sketch(s, n_bins).astype(np.uint8).tobytes() for s in found], pa.binary()),
                 pa.array([s.astype("<u2").tobytes() for s in found], pa.binary()),
-            )
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "shingles", "bins", "short"])
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "bins", "short"])
 
-    id_type = docs.schema[0].dataType.simpleString()
-    named = docs.toDF("id", "text").join(nodes, "id", "left_semi")
-    return named.mapInArrow(sets, f"id {id_type}, shingles array<long>, bins binary, short binary").dropDuplicates(["id"])
+    named = docs.toDF("id", "text").join(ids, "id", "left_semi")
+    return named.mapInArrow(sets, "node long, shingles array<long>, bins binary, short binary").dropDuplicates(["node"])
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``edges`` (a, b) whose full shingle sets are similar enough."""
-    both = edges.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
-    both = both.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("ours")), "a")
+    both = edges.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("theirs")), "b")
+    both = both.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("ours")), "a")
     common = F.size(F.array_intersect("ours", "theirs"))
     union = F.size("ours") + F.size("theirs") - common
     return both.where(100 * common.cast("long") >= min_percent * union).select("a", "b")
@@ -146,7 +151,7 @@ def _still_apart(buckets: DataFrame, sets: DataFrame, min_percent: int, block_no
     blocks = F.ceil(F.col("size") / block_nodes).cast("int")
     # In a bucket of two, the only pair has been compared.
     open_ = sizes.where("open and size > 2").select("bucket", blocks.alias("blocks"))
-    members = buckets.join(spread(open_), "bucket").join(sets.select(F.col("id").alias("node"), "bins", "short"), "node")
+    members = buckets.join(spread(open_), "bucket").join(sets.select("node", "bins", "short"), "node")
     members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
     member = F.struct("node", "component", "bins", "short")
@@ -174,11 +179,9 @@ def _still_apart(buckets: DataFrame, sets: DataFrame, min_percent: int, block_no
                             found_a.append(a[k])
                             found_b.append(b[other])
                     present[short_a[k]] = False
-            yield pa.RecordBatch.from_arrays([pa.array(found_a, kind), pa.array(found_b, kind)], ["x", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["x", "y"])
 
-    id_type = buckets.schema["node"].dataType
-    kind = pa.string() if id_type.simpleString() == "string" else pa.int64() if id_type.simpleString() == "bigint" else pa.int32()
-    found = pairs.select("l", "r").mapInArrow(compare, f"x {id_type.simpleString()}, y {id_type.simpleString()}")
+    found = pairs.select("l", "r").mapInArrow(compare, "x long, y long")
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -199,13 +202,15 @@ def find_near_duplicates(
     and ``kept`` marks the document of that id. Ids are integers or strings.
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. So
-    are rows without an id; their component is null. Rows that repeat an id are one node.
+    are rows without an id; their component is null. Rows that repeat an id are one document
+    with several texts, and any of them links it.
     """
     docs = docs.select(id_column, text_column)
     rows = stage(_sketches(docs, shingle_words, bands, bins_per_band), "sketches")
     linked = rows.where(F.col("set_key").isNotNull() & F.col("id").isNotNull())
+    # Documents with the same set are one node from here on.
     nodes = stage(
-        linked.groupBy("set_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "set-nodes"
+        linked.groupBy(F.col("set_key").alias("node")).agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "set-nodes"
     )
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -215,29 +220,30 @@ def find_near_duplicates(
     centres = stage(weighed.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre")), "centres")
     stars = buckets.join(spread(centres), "bucket").where("node <> centre")
     edges = stage(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "star-edges")
-    compared = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage(_shingle_sets(docs, compared, shingle_words, bands * bins_per_band), "shingle-sets")
+    compared = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stage(
+        _shingle_sets(docs, nodes.join(compared, "node").select("id"), shingle_words, bands * bins_per_band), "shingle-sets"
+    )
     confirmed = stage(_confirmed(edges, sets, min_percent), "links")
 
-    # Copies that repeat an id under another text join their sets through that id.
-    same_id = linked.join(spread(nodes.select("set_key", "node")), "set_key").where("id <> node")
-    own = stage(same_id.select(F.col("node").alias("a"), F.col("id").alias("b")), "copies")
+    # The sets of rows that share an id belong together.
+    several = linked.groupBy("id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
+    same_id = linked.join(spread(several), "id").where("set_key <> a").select("a", F.col("set_key").alias("b")).distinct()
     first = connected_components(confirmed)
     placed = buckets.join(first, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     centre_of = centres.join(first.withColumnRenamed("node", "centre"), "centre", "left")
     centre_of = centre_of.select("bucket", F.coalesce("component", "centre").alias("main"))
     apart = stage(_still_apart(placed.join(spread(centre_of), "bucket"), sets, min_percent, block_nodes), "apart")
     more = _confirmed(apart, sets, min_percent)
-    final = connected_components(confirmed.union(more).union(own))
-    return (
-        rows.join(final.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .select(
-            F.col("id").alias(id_column),
-            "n_shingles",
-            F.col("component").alias("component_id"),
-            F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
-        )
+    final = connected_components(confirmed.union(more).union(same_id))
+    grouped = nodes.join(final, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = grouped.join(spread(least), "component").select(F.col("node").alias("set_key"), "component_id")
+    return rows.join(spread(stage(found, "groups")), "set_key", "left").select(
+        F.col("id").alias(id_column),
+        "n_shingles",
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+        (F.col("id").isNull() | F.col("component_id").isNull() | (F.col("id") == F.col("component_id"))).alias("kept"),
     )
 
 
@@ -246,7 +252,21 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle_words=4)
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate of smaller id."""
-    dropped = find_near_duplicates(docs, id_column, text_column).where("not kept").select(id_column)
-    return docs.join(stage(dropped, "dropped-copies"), id_column, "left_anti").select(*docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the least id.
+
+    Each row counts by its own text, whether its id is missing, repeated or its own. Null,
+    empty and blank texts all stay.
+    """
+    rows = number_rows(docs)
+    texts = rows.select("number", F.col("row")[text_column].alias("text"))
+    found = stage(find_near_duplicates(texts, "number", shingle_words=shingle_words).where("n_shingles > 0"), "groups-of-rows")
+    groups = found.where("not kept").select("component_id").distinct()
+    member = F.col("row")[id_column]
+    members = found.join(spread(groups), "component_id").select("number", "component_id")
+    members = members.join(rows.select("number", F.struct(member.isNull(), member, "number").alias("rank")), "number")
+    first = members.groupBy("component_id").agg(F.min("rank")["number"].alias("stays"))
+    dropped = members.join(spread(first), "component_id").where("number <> stays").select("number")
+    return rows.join(stage(dropped, "dropped-copies"), "number", "left_anti").select("row.*")

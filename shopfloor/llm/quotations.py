@@ -78,7 +78,8 @@ def link_replies(
 
     A paragraph quoted counts for the latest earlier message that wrote it. The parent is the
     message quoted at the lowest level; among several, the one with most text quoted, then the
-    latest. Messages of equal order don't answer each other.
+    latest. Messages of equal order don't answer each other. An id found at several orders
+    counts at the least of them, so answers never lead back to where they began.
     """
     mailbox = F.col(mailbox_column) if mailbox_column else F.lit(0)
     parts = messages.where(F.col(id_column).isNotNull() & F.col(order_column).isNotNull()).select(
@@ -88,6 +89,9 @@ def link_replies(
         F.inline(_paragraphs(_lines(F.col(text_column)))),
     )
     hashed = parts.select("mailbox", "message_id", "order", "level", F.char_length("text").alias("size"), F.md5("text").alias("hash"))
+    times = messages.groupBy(F.col(id_column).alias("message_id")).agg(F.min(order_column).alias("first"), F.max(order_column).alias("last"))
+    reused = times.where("first < last").select("message_id", "first")
+    hashed = hashed.join(reused, "message_id", "left").withColumn("order", F.coalesce("first", "order")).drop("first")
     earlier = Window.partitionBy("mailbox", "hash").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     written = F.when(F.col("level") == 0, F.struct("order", "message_id"))
     # Paragraphs of equal order form one step, so look at the steps before.
@@ -114,7 +118,7 @@ def build_conversations(
     ``author`` and ``text``. Sorted by conversation and ``sent_at``, each answer follows what
     it answers. Messages that quote nothing known begin a conversation of their own. A null
     text counts as empty; messages without an id or order are not linked. Repeated rows stay
-    repeated and share their place.
+    repeated and share their place, as do rows that reuse an id.
     """
     links = stage(link_replies(messages, id_column, order_column, text_column, mailbox_column), "reply-links")
     # Each round doubles the distance that a message looks back.

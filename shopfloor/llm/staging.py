@@ -6,6 +6,7 @@ import re
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.storage import checkpoint_root, run_id
 
@@ -28,6 +29,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Every row as the struct ``row`` with a ``number`` of its own, written once so that it stays.
+
+    For operators that drop rows: ids may be missing, or shared by rows with other texts.
+    """
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    return stage(docs.select(F.monotonically_increasing_id().alias("number"), row), "numbered-rows")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal out grouped rows evenly before they are joined back on their key.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,8 @@ import tiktoken
 END_OF_TEXT = "<|endoftext|>"
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space too long for the split pattern's look-ahead, by Unicode's definition.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def default_rank_file() -> str:
@@ -28,10 +31,25 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
+def _text_ids(encoding: tiktoken.Encoding, text: str, special: bool) -> list[int]:
+    """Ids of ``text``, with long white space cut out where the split pattern would cut it.
+
+    The pattern leaves the last character of white space to the word that follows.
+    """
+    plain = (lambda part: encoding.encode(part, allowed_special="all")) if special else encoding.encode_ordinary
+    ids: list[int] = []
+    done = 0
+    for run in _LONG_SPACE.finditer(text):
+        ids += plain(text[done : run.start()])
+        is_last = run.end() == len(text) or special and text.startswith(END_OF_TEXT, run.end())
+        done = run.end() if is_last else run.end() - 1
+        ids += encoding._encode_single_piece(text[run.start() : done])
+    return ids + plain(text[done:]) if done else plain(text)
+
+
 def encode(encoding: tiktoken.Encoding, text: str | None, end_id: int, dtype: str = "<u4", special: bool = False) -> np.ndarray:
     """Ids of ``text`` followed by ``end_id``; a null text has no ids of its own.
 
     The string of the added token is ordinary text, or with ``special`` that token.
     """
-    ids = encoding.encode(text or "", allowed_special="all") if special else encoding.encode_ordinary(text or "")
-    return np.array([*ids, end_id], dtype=dtype)
+    return np.array([*_text_ids(encoding, text or "", special), end_id], dtype=dtype)

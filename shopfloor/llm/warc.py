@@ -58,6 +58,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FILE_BYTES = 256 << 20
 BATCH_BYTES = 16 << 20
 CHUNK_BYTES = 64 << 10
+# Inflated at first, which is enough for the headers of nearly all records.
+HEADER_BYTES = 2 << 10
 
 
 def sha1_base32(payload: bytes) -> str:
@@ -73,11 +75,11 @@ def _member(data: bytes) -> bytes:
     return head + body + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF)
 
 
-def _member_length(head: bytes) -> int | None:
-    """Compressed length that a member's header states, if it does."""
+def _stated_lengths(head: bytes) -> tuple[int, int] | None:
+    """Compressed and full length that a member's header states, if it does."""
     if len(head) < 24 or not head[3] & 4 or head[12:14] != b"sl":
         return None
-    return struct.unpack_from("<I", head, 16)[0]
+    return struct.unpack_from("<II", head, 16)
 
 
 def _record(row: dict, date: str) -> bytes:
@@ -117,45 +119,88 @@ def _header_values(fields: dict[str, str]) -> dict[str, str | None]:
     return values
 
 
+class _Inflated:
+    """The content of a gzip file in its order, of which parts can be passed over."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file = file
+        self.data = bytearray()
+        self.at = self.member = self.base = 0
+        self.window = b""
+        self.stated: tuple[int, int] | None = None
+        self.inflate = None
+
+    def more(self, most: int = 0) -> bool:
+        """Add to ``data``, about ``most`` bytes if given; false at the end of the file."""
+        if not self.base <= self.at < self.base + len(self.window) or self.inflate is None and self.base + len(self.window) - self.at < 24:
+            self.file.seek(self.at)
+            self.base, self.window = self.at, self.file.read(CHUNK_BYTES)
+        raw = self.window[self.at - self.base :]
+        if self.inflate is None:
+            if not raw:
+                return False
+            self.inflate = zlib.decompressobj(wbits=31)
+            self.member, self.stated = self.at, _stated_lengths(raw)
+        before = len(self.data)
+        self.data += self.inflate.decompress(raw, most)
+        self.at += len(raw) - len(self.inflate.unused_data if self.inflate.eof else self.inflate.unconsumed_tail)
+        if self.inflate.eof:
+            self.inflate = None
+        elif not raw and len(self.data) == before:
+            raise ValueError("the archive ends within a compressed record")
+        return True
+
+    def skip(self, n_bytes: int, is_whole_member: bool) -> None:
+        """Pass over the next ``n_bytes``, without inflating them if they are the rest of a member."""
+        if is_whole_member and self.inflate is not None:
+            self.at, self.inflate = self.member + self.stated[0], None
+            self.data.clear()
+            return
+        while n_bytes > len(self.data):
+            n_bytes -= len(self.data)
+            self.data.clear()
+            if not self.more():
+                raise ValueError("the archive ends within a record")
+        del self.data[:n_bytes]
+
+
 def read_records(file: pa.NativeFile, wanted: Callable[[dict], bool]) -> Iterator[dict]:
-    """The records of an open ``.warc.gz`` file whose header values are ``wanted``."""
-    at, size = 0, file.size()
-    while at < size:
-        file.seek(at)
-        raw = file.read(CHUNK_BYTES)
-        length = _member_length(raw)
-        inflate = zlib.decompressobj(wbits=31)
-        parts, text, taken = [], b"", 0
-        while b"\r\n\r\n" not in text and raw:
-            text += inflate.decompress(raw)
-            taken += len(raw)
-            if inflate.eof:
-                break
-            raw = file.read(CHUNK_BYTES) if b"\r\n\r\n" not in text else b""
-        head, _, rest = text.partition(b"\r\n\r\n")
-        fields = _parse_headers(head)
+    """The records of an open ``.warc.gz`` file whose header values are ``wanted``.
+
+    A compressed member may hold one record, as this module writes them, or any number. An
+    archive that ends before its last record does is an error.
+    """
+    content = _Inflated(file)
+    while True:
+        while (end := content.data.find(b"\r\n\r\n")) <= 0:
+            # Line breaks that close the record before.
+            del content.data[: len(content.data) - len(content.data.lstrip(b"\r\n"))]
+            if content.data.find(b"\r\n\r\n") > 0:
+                continue
+            if not content.more(HEADER_BYTES):
+                if content.data:
+                    raise ValueError("the archive ends within a record's headers")
+                return
+        fields = _parse_headers(bytes(content.data[:end]))
         values = _header_values(fields)
-        keep = wanted(values)
-        parts.append(rest)
-        if keep or length is None:
-            while not inflate.eof and (raw := file.read(CHUNK_BYTES)):
-                more = inflate.decompress(raw)
-                taken += len(raw)
-                if keep:
-                    parts.append(more)
-        at += length if length is not None else taken - len(inflate.unused_data)
-        if keep:
-            block = b"".join(parts)[: int(fields.get("content-length", 0))]
-            payload = block
-            if fields.get("content-type", "").startswith("application/http"):
-                http, _, payload = block.partition(b"\r\n\r\n")
-                stated = _parse_headers(http).get("content-length", "")
-            else:
-                stated = ""
-            revisit = values["record_type"] == "revisit"
-            values["payload_bytes"] = int(stated) if revisit and stated.isdigit() else len(payload)
-            values["payload"] = None if revisit else payload
-            yield values
+        length = int(fields.get("content-length", 0))
+        del content.data[: end + 4]
+        if not wanted(values):
+            content.skip(length, content.stated is not None and content.stated[1] == end + 4 + length + 4)
+            continue
+        while len(content.data) < length:
+            if not content.more():
+                raise ValueError(f"the archive ends within record {values['record_id']}")
+        payload = block = bytes(content.data[:length])
+        del content.data[:length]
+        stated = ""
+        if fields.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+            stated = _parse_headers(http).get("content-length", "")
+        revisit = values["record_type"] == "revisit"
+        values["payload_bytes"] = int(stated) if revisit and stated.isdigit() else len(payload)
+        values["payload"] = None if revisit else payload
+        yield values
 
 
 class WarcReader(DataSourceReader):

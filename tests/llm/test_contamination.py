@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shopfloor.llm.contamination import find_contamination
+from shopfloor.llm.contamination import drop_contaminated, find_contamination
 
 
 def words(text):
@@ -53,3 +53,11 @@ def test_threshold_and_empty_tables(spark):
     assert {r.doc_id: r.contaminated for r in find_contamination(docs, items).collect()} == {1: True, 2: False}
     assert find_contamination(docs.limit(0), items).count() == 0
     assert {r.n_hit for r in find_contamination(docs, items.limit(0)).collect()} == {0}
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(None, passage), (None, "clean"), (1, passage + " end"), (1, "clean too"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_contaminated(docs, spark.createDataFrame([(5, passage)], "item_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([rows[1], rows[3], rows[4]], key=repr)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shopfloor.llm.components import connected_components
-from shopfloor.llm.near_duplicates import find_near_duplicates
+from shopfloor.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
 
 def brute_force(rows, size=5):
@@ -64,3 +64,25 @@ def test_components_of_chain_star_and_loop(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 40)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {i: 1 if i < 40 else 100 for a, b in edges for i in (a, b)}
+
+
+def test_repeated_ids_with_other_texts(spark):
+    # Texts made up for the test; ids repeat, with the same text and with others.
+    rng = random.Random(12)
+    bases = [[f"w{rng.randrange(500)}" for _ in range(60)] for _ in range(25)]
+    rows = []
+    for i in range(150):
+        words = list(rng.choice(bases))
+        words[rng.randrange(60)] = f"x{rng.randrange(3)}"
+        rows.append((rng.randrange(120), " ".join(words)))
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string")
+    found = find_near_duplicates(docs, shingle_words=4).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == brute_force(rows + rows[:9], 4)
+
+
+def test_one_row_of_each_group_stays(spark):
+    copy = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, copy, "a")] * 5 + [(None, copy + " x", "b"), (1, "another text of this id", "c"), (None, None, "d"), (2, "", "e"), (2, "", "e")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, number string"))
+    assert left.columns == ["doc_id", "text", "number"]
+    assert sorted(r.number for r in left.collect()) == ["a", "c", "d", "e", "e"]

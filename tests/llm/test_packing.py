@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopfloor.llm.packing import balance, fill_windows, pack_documents
+from shopfloor.llm.tokens import default_rank_file, encode, load_encoding
 
 # Texts made up for the test: odd white space, contractions, several scripts, a special token's string.
 TEXTS = ["", None, " ", "a\n\n  b\t c ", "it's we'll they'D", "naïve 北京 ½ ٣", "<|endoftext|> x", "word " * 3000, "a \n\nb"]
@@ -35,6 +36,15 @@ def test_every_token_lies_in_one_piece(spark):
     assert sum(p.length for p in pieces) > 0.9 * 1024 * len(by_sequence)
 
 
+def test_very_long_white_space():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = load_encoding(default_rank_file())
+    blanks = " " * 2_000_000
+    for text in (blanks, f"a{blanks}b", f"a.{blanks}\n\t!", "\n" * 1_200_000 + "é", f"x{blanks[:20000]}<|endoftext|>{blanks[:20000]} y"):
+        wanted = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(encoding, text, 0, special=True).tolist() == [*wanted, 0]
+
+
 def test_no_documents_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id long, text string")
     assert pack_documents(docs.limit(0)).count() == 0

@@ -50,3 +50,19 @@ def test_odd_messages(spark):
     assert [r.text for r in found if r.message_id == 3] == ["yes\nno"] * 2
     assert {r.text for r in found if r.message_id in (7, 8)} == {""}
     assert build_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_reused_ids_do_not_answer_themselves(spark):
+    # Message 1 comes again later and quotes the answer to its first appearance.
+    rows = [
+        (1, 1, "hello", "a", ""),
+        (2, 3, "> hello\nanswer", "a", ""),
+        (1, 5, "> answer\nagain", "a", ""),
+        (3, 6, "> again\nlast", "a", ""),
+    ]
+    found = build_conversations(spark.createDataFrame(rows, SCHEMA), mailbox_column="box").collect()
+    assert sorted((r.message_id, r.sent_at, r.parent_id, r.conversation_id, r.depth) for r in found if r.message_id != 1) == [
+        (2, 3, 1, 1, 1),
+        (3, 6, 1, 1, 1),
+    ]
+    assert [r.conversation_id for r in found if r.message_id == 1] == [1, 1]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
+from shopfloor.llm import warc
 from shopfloor.llm.warc import page_records, read_records, register, sha1_base32
 
 
@@ -63,3 +64,31 @@ def test_reads_members_of_unstated_length(tmp_path):
         found = list(read_records(file, lambda values: values["record_type"] != "metadata"))
     assert [(r["record_type"], r["payload"]) for r in found] == [("warcinfo", b"abw"), ("resource", b"abr")]
     assert isinstance(pa.array([r["payload"] for r in found]), pa.BinaryArray)
+
+
+@pytest.mark.parametrize("chunk", [64, 1 << 16])
+def test_several_records_in_one_member_and_cut_files(tmp_path, monkeypatch, chunk):
+    monkeypatch.setattr(warc, "CHUNK_BYTES", chunk)
+    # Records made up for the test; their payloads hold line breaks and don't compress.
+    payloads = [b"", b"\r\n\r\n", os.urandom(30_000), b"x" * 900_000, b"end"]
+    records = [b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (i, len(p), p) for i, p in enumerate(payloads)]
+    path = os.path.join(tmp_path, "one.warc.gz")
+
+    def read(data, wanted=lambda values: True):
+        with open(path, "wb") as out:
+            out.write(data)
+        with fs.LocalFileSystem().open_input_file(path) as file:
+            return [r["payload"] for r in read_records(file, wanted)]
+
+    whole = gzip.compress(b"".join(records))
+    assert read(whole) == payloads
+    assert read(gzip.compress(b"".join(records[:2])) + gzip.compress(b"".join(records[2:]))) == payloads
+    assert read(whole, lambda values: values["record_id"] in "04") == [payloads[0], payloads[4]]
+    assert read(b"") == []
+    stated = b"".join(warc._member(record) for record in records)
+    assert read(stated, lambda values: values["record_id"] in "24") == [payloads[2], payloads[4]]
+    for data in (whole, stated):
+        with pytest.raises(ValueError):
+            read(data[: len(data) // 2])
+    with pytest.raises(ValueError):
+        read(gzip.compress(b"".join(records)[:-9]))
