@@ -1,15 +1,16 @@
 """Benchmark passages in training documents, found by winnowing.
 
 A passage counts when a document holds ``window_words`` consecutive words of a benchmark
-item. Of all runs of ``gram_words`` words within such a window, the one with the least hash
-is the window's fingerprint. Equal windows have equal fingerprints, so a join on fingerprints
-misses no shared passage of a window or more; each hit is then extended to its whole window
-and compared. An item shorter than a window is one window of its own length, which is its own
-fingerprint.
+item. Of all runs of ``gram_words`` words within a window, only the one with the least hash is
+kept, as the window's fingerprint; neighbouring windows mostly share theirs. Equal windows
+have equal fingerprints, so a join on fingerprints misses no shared passage of a window or
+more. Each hit is then extended word by word in both texts, as far as a window that holds the
+fingerprint can reach. The spans of a longer passage overlap and cover it. An item shorter
+than a window is its own fingerprint.
 
 Documents are read once. A bitmap of fixed size, filled with the items' fingerprints, lets
-each task leave out windows that can't match, so only suspicious ones are shuffled; a large
-benchmark fills the bitmap and lets more through, but never changes the result.
+each task leave out fingerprints that can't match, so only suspicious ones are shuffled; a
+large benchmark fills the bitmap and lets more through, but never changes the result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.staging import number_rows, stage
-from shopfloor.llm.words import hash_words, plain_words, utf8, window_hashes
+from shopfloor.llm.words import hash_words, mix, plain_words, utf8, window_hashes
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -31,56 +32,85 @@ BITMAP_BITS = 1 << 23
 # A document is contaminated when at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
 
-_HITS = "array<struct<fingerprint: long, window: long, start: int, length: int>>"
+_HITS = "array<struct<fingerprint: long, start: int, length: int, around: binary>>"
+# Stand beyond the ends of a document and of an item, and differ.
+_BEFORE_DOCUMENT, _BEFORE_ITEM = np.uint64(0), np.uint64(1)
 
 
-def _windows(hashes: np.ndarray, window_words: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint and hash of every whole window."""
+def _fingerprints(hashes: np.ndarray, window_words: int, gram_words: int, beyond: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of all windows, where each starts, and (one row each) the words around it."""
     grams = window_hashes(hashes, gram_words)
-    per_window = window_words - gram_words + 1
-    if len(grams) < per_window:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(grams, per_window).min(axis=1)
-    return least, window_hashes(hashes, window_words)
+    reach = window_words - gram_words
+    if len(grams) <= reach:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, gram_words + 2 * reach), np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(grams, reach + 1).argmin(axis=1)
+    starts = np.unique(least + np.arange(len(least)))
+    padded = np.concatenate((np.full(reach, beyond), hashes, np.full(reach, beyond)))
+    return grams[starts], starts, np.lib.stride_tricks.sliding_window_view(padded, gram_words + 2 * reach)[starts]
 
 
-def item_windows(
-    items: DataFrame, id_column: str, text_column: str, window_words: int, gram_words: int
-) -> DataFrame:
-    """The windows of benchmark items: fingerprint, window, length, item_id."""
+def _whole(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints for short items of ``length`` words, apart from those of windows."""
+    return mix(window_hashes(hashes, length), 1)
+
+
+def item_fingerprints(items: DataFrame, id_column: str, text_column: str, window_words: int, gram_words: int) -> DataFrame:
+    """The fingerprints of benchmark items: fingerprint, length, theirs (the words around it), item_id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for text in utf8(batch.column(1)):
+            rows = []
+            for item, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 hashes = hash_words(plain_words(text))
-                length = min(len(hashes), window_words)
-                if length < window_words:
-                    window = window_hashes(hashes, length) if length else np.empty(0, np.uint64)
-                    least = window
+                if 0 < len(hashes) < window_words:
+                    rows.append((_whole(hashes, len(hashes)).view(np.int64)[0], len(hashes), b"", item))
                 else:
-                    least, window = _windows(hashes, window_words, gram_words)
-                parts.append((least.view(np.int64), window.view(np.int64), np.full(len(window), length, np.int32)))
-            rows = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-            columns = [pa.array(np.concatenate(c)) for c in zip(*parts)] if parts else []
-            if columns:
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, batch.column(0).take(pa.array(rows))], ["fingerprint", "window", "length", "item_id"]
-                )
+                    found, _, around = _fingerprints(hashes, window_words, gram_words, _BEFORE_ITEM)
+                    rows += [(f, gram_words, w.tobytes(), item) for f, w in zip(found.view(np.int64).tolist(), around)]
+            kinds = (pa.int64(), pa.int32(), pa.binary(), batch.schema.field(0).type)
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["fingerprint", "length", "theirs", "item_id"]
+            )
 
     id_type = items.schema[id_column].dataType.simpleString()
     return (
         items.select(id_column, text_column)
-        .mapInArrow(cut, f"fingerprint long, window long, length int, item_id {id_type}")
+        .mapInArrow(cut, f"fingerprint long, length int, theirs binary, item_id {id_type}")
         .distinct()
     )
 
 
-def _bitmap(windows: DataFrame, n_bits: int) -> np.ndarray:
+def _extended(hits: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """``hits`` whose shared span is a window or longer, with its start and length."""
+    reach = window_words - gram_words
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, length = (batch.column(name).to_numpy().copy() for name in ("start", "length"))
+            ours, theirs = batch.column("around").to_pylist(), batch.column("theirs").to_pylist()
+            wanted = np.array([not words for words in theirs], bool)
+            at = np.flatnonzero(~wanted)
+            sides = [np.frombuffer(b"".join(side[i] for i in at), np.uint64).reshape(len(at), -1) for side in (ours, theirs)]
+            same = sides[0] == sides[1]
+            before = np.cumprod(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
+            after = np.cumprod(same[:, reach + gram_words :], axis=1).sum(axis=1)
+            start[at] -= before.astype(start.dtype)
+            length[at] += (before + after).astype(length.dtype)
+            wanted[at] = same[:, reach : reach + gram_words].all(axis=1) & (length[at] >= window_words)
+            columns = [batch.column(name) for name in ("id", "text_key", "items")]
+            found = pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(length)], ["id", "text_key", "items", "start", "length"])
+            yield found.filter(pa.array(wanted))
+
+    types = {field.name: field.dataType.simpleString() for field in hits.schema}
+    return hits.mapInArrow(extend, f"id {types['id']}, text_key long, items {types['items']}, start int, length int")
+
+
+def _bitmap(fingerprints: DataFrame, n_bits: int) -> np.ndarray:
     """Words of a bitmap with a bit set for each fingerprint; at most ``n_bits / 64`` rows reach the driver."""
     slot = F.pmod("fingerprint", F.lit(n_bits))
     rows = (
-        windows.select(slot.alias("slot"))
+        fingerprints.select(slot.alias("slot"))
         .groupBy(F.expr("slot div 64").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
         .collect()
@@ -110,13 +140,14 @@ def find_contamination(
     """One row for each document row: id, n_words, n_hit, item_ids, passages, contaminated.
 
     ``n_hit`` counts the words that lie in a window shared with an item, ``item_ids`` are
-    those items, sorted, and ``passages`` the windows (start, length in words). A document
+    those items, sorted, and ``passages`` the shared spans (start, length in words), which may
+    overlap. A document
     is ``contaminated`` when at least one word in twenty is hit. Null and empty texts and
     items have no words and match nothing. Repeated rows each get their result, and so do
     rows that share an id but not their text. ``bitmap_bits`` is a power of two.
     """
-    wanted = stage(item_windows(items, item_id_column, item_text_column, window_words, gram_words), "item-windows")
-    short = sorted(r.length for r in wanted.where(F.col("length") < window_words).select("length").distinct().collect())
+    wanted = stage(item_fingerprints(items, item_id_column, item_text_column, window_words, gram_words), "item-fingerprints")
+    short = sorted(r.length for r in wanted.where("theirs = x''").select("length").distinct().collect())
     shared_bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, bitmap_bits))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +156,18 @@ def find_contamination(
             counts, keys, hits = [], [], []
             for text in utf8(batch.column(1)):
                 hashes = hash_words(plain_words(text))
-                found = []
-                for length in (*short, window_words):
-                    if length == window_words:
-                        least, window = _windows(hashes, window_words, gram_words)
-                    else:
-                        least = window = window_hashes(hashes, length)
-                    at = np.flatnonzero(_suspicious(bitmap, least))
+                prints, starts, around = _fingerprints(hashes, window_words, gram_words, _BEFORE_DOCUMENT)
+                at = np.flatnonzero(_suspicious(bitmap, prints))
+                found = [
+                    {"fingerprint": f, "start": s, "length": gram_words, "around": w.tobytes()}
+                    for f, s, w in zip(prints[at].view(np.int64).tolist(), starts[at].tolist(), around[at])
+                ]
+                for length in short:
+                    prints = _whole(hashes, length)
+                    at = np.flatnonzero(_suspicious(bitmap, prints))
                     found += [
-                        {"fingerprint": f, "window": w, "start": s, "length": length}
-                        for f, w, s in zip(least[at].view(np.int64).tolist(), window[at].view(np.int64).tolist(), at.tolist())
+                        {"fingerprint": f, "start": s, "length": length, "around": b""}
+                        for f, s in zip(prints[at].view(np.int64).tolist(), at.tolist())
                     ]
                 counts.append(len(hashes))
                 keys.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63))
@@ -145,18 +178,17 @@ def find_contamination(
             )
 
     hits_type = pa.list_(
-        pa.struct([("fingerprint", pa.int64()), ("window", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
+        pa.struct([("fingerprint", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("around", pa.binary())])
     )
     id_type = docs.schema[id_column].dataType.simpleString()
     scanned = stage(
         docs.select(id_column, text_column).mapInArrow(scan, f"id {id_type}, n_words long, text_key long, hits {_HITS}"),
-        "suspicious-windows",
+        "suspicious-fingerprints",
     )
-    by_window = wanted.groupBy("fingerprint", "window", "length").agg(F.collect_set("item_id").alias("items"))
+    by_print = wanted.groupBy("fingerprint", "theirs").agg(F.collect_set("item_id").alias("items"))
+    hits = scanned.where(F.size("hits") > 0).select("id", "text_key", F.inline("hits")).join(by_print, "fingerprint")
     passages = (
-        scanned.where(F.size("hits") > 0)
-        .select("id", "text_key", F.inline("hits"))
-        .join(by_window, ["fingerprint", "window", "length"])
+        _extended(hits, window_words, gram_words)
         .groupBy("id", "text_key")
         .agg(
             F.array_sort(F.collect_set(F.struct("start", "length"))).alias("passages"),
