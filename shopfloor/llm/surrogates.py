@@ -9,6 +9,7 @@ the key can tell the value.
 Two values could get the same surrogate, or one that belongs to somebody in the corpus. All
 distinct values are therefore checked together, and those that clash draw again until none
 does. Only these few need a look-up when texts are rewritten; the others follow from the hash.
+Tables written on the way hold values encrypted, and query plans don't show the key.
 
 A person is found by a title or a listed given name before a capitalised one; from then on
 each of the names counts wherever the same text has it. Persons whose given name is not
@@ -18,6 +19,8 @@ three without a country code, which look like any large number.
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +35,13 @@ TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".spli
 LATIN_SYLLABLES = "ba be bo da de do fa fe ga go ha he ka ko la le lo ma me mo na ne no pa po ra re ro sa so ta to".split()
 CYRILLIC_SYLLABLES = "ба бе бо да де до ва ве га го жа за ка ко ла ле ло ма ме мо на не но па по ра ре ро са со та то".split()
 MAX_ROUNDS = 100
+# Words that follow a listed name in the names of places and institutions.
+NOT_FAMILY = (
+    "Church City County Street Avenue Road Square University College School Hospital Island River Lake Bay Beach Park Day "
+    "Kirche Kirchen Straße Platz Église Rue Iglesia Calle Chile Cuba España México Argentina Colombia Perú France Italia"
+).split()
+# What explained plans leave out: the key, also as bytes, and lists of given names in the key's order.
+REDACTED = r"surrogate-key-[0-9a-f]{64}|0x[0-9A-Fa-f]{64}|\[\p{Lu}[\p{L}', -]{1000,}+"
 
 
 def _any_of(words: list[str]) -> str:
@@ -48,7 +58,9 @@ _GIVEN = _any_of([name for names in GIVEN_NAMES for name in names])
 _GIVENS = rf"{_GIVEN}(?:[ -]{_GIVEN})*(?: \p{{Lu}}\.)* "
 PERSON = (
     rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.? )+(?:{_GIVENS})?|{_GIVENS})"
-    r"(?:(?:von|van|vom|zu|de|del|der|den|la|le|di|da|du|dos) ){0,3}\p{Lu}(?=['’]?\p{L})\p{L}*(?:['’-]\p{L}{2,})*"
+    r"(?:(?:von|van|vom|zu|de|del|der|den|la|le|di|da|du|dos) ){0,3}"
+    rf"(?!(?:{'|'.join(NOT_FAMILY)})(?!\p{{L}}))"
+    r"\p{Lu}(?=['’]?\p{L})\p{L}*(?:['’-]\p{L}{2,})*"
 )
 # A value after a key word and a sign, with or without white space and quotes around them. Only
 # the value is matched. Prose goes on after "secret: " and "token: ", so a bare word needs a digit there.
@@ -61,7 +73,9 @@ _SUBSCRIBER = r"(?:\d{2,4}(?:[ -]\d{2,4}){1,2}|\d{5,9})(?!\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*\.)+[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?!\d)",
+    "address6": r"(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
+    "card": r"(?<!\d)(?:4\d{12}|\d{14,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?!\d)",
     "phone": r"\+3[34](?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)"
     rf"|\+4[1349][ .-]?(?:\(0\)[ .-]?)?(?:\(\d{{2,5}}\)|\d{{2,5}})[ ./-]{{1,3}}{_SUBSCRIBER}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
@@ -89,7 +103,8 @@ def _kind(found: Column) -> Column:
         F.when(found.contains("@") & found.rlike(f"^{PATTERNS['email']}$"), "email")
         .when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address")
         .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social")
-        .when(found.rlike(r"^[\d -]+$") & (digits >= 13), "card")
+        .when(found.rlike(r"^[\d -]+$") & (digits >= 13), F.when(_is_card(F.regexp_replace(found, "\\D", "")), "card").otherwise("number"))
+        .when(found.rlike(f"^{PATTERNS['iban']}$") & ~found.rlike("^AKIA"), "iban")
         .when(found.rlike(r"^[+(\d][\d ()./-]+$") & (digits >= 8), "phone")
         .when(F.array_contains(names, found), "given")
         .when(found.rlike(r"^\p{Lu}[\p{L}'’-]+$") & ~found.rlike("^AKIA"), "family")
@@ -102,6 +117,7 @@ def _plain(kind: Column, found: Column) -> Column:
     digits = F.regexp_replace(found, "\\D", "")
     return (
         F.when(kind.isin("email", "family"), F.lower(found))
+        .when(kind == "iban", F.replace(found, F.lit(" ")))
         .when(kind == "phone", F.regexp_replace(F.regexp_replace(found, COUNTRY, ""), r"^\D*0|\D", ""))
         .when(kind.isin("card", "social"), digits)
         .otherwise(found)
@@ -123,6 +139,22 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_card(digits: Column) -> Column:
+    size = F.char_length(digits)
+    return _check_digit(F.substring(digits, F.lit(1), size - 1)) == F.substring(digits, size, F.lit(1))
+
+
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of a bank account number: what makes the remainder by 97 one."""
+
+    def remainder(so_far: Column, character: Column) -> Column:
+        letter = character.rlike("[A-Z]")
+        return F.when(letter, so_far * 100 + F.ascii(character) - 55).otherwise(so_far * 10 + F.ascii(character) - 48) % 97
+
+    whole = F.split(F.concat(account, country, F.lit("00")), "")
+    return F.lpad((98 - F.aggregate(whole, F.lit(0), remainder)).cast("string"), 2, "0")
+
+
 def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
     """The surrogate of an evened-out value, for all kinds but given names."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, plain, draw.cast("string")), 512)
@@ -150,7 +182,7 @@ def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
     american = F.concat(lead(1), F.substring(digits, 5, 2), lead(2), F.substring(digits, 7, 6))
     # Elsewhere the first digit tells mobile numbers.
     phone = F.when(size == 10, american).otherwise(F.concat(F.substring(plain, 1, 1), F.substring(digits, F.lit(5), size - 1)))
-    only_hex = plain.rlike("^[0-9a-f]+$")
+    only_hex = plain.rlike("^[0-9a-f:]+$")
     prefix = F.regexp_extract(plain, "^(AKIA|gh[pousr]_|sk-)", 1)
     shaped = F.transform(
         F.split(F.substring(plain, F.char_length(prefix) + 1, size), ""),
@@ -161,6 +193,8 @@ def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
     )
     # Short secrets have few equals, so later draws grow longer.
     secret = F.concat(prefix, F.array_join(shaped, ""), F.substring(stream, F.lit(1), F.greatest(draw - 2, F.lit(0))))
+    account = F.array_join(F.slice(shaped, F.lit(5), F.greatest(size - 4, F.lit(0))), "")
+    country = F.substring(plain, 1, 2)
     syllables = F.when(plain.rlike("\\p{IsCyrillic}"), F.array(*map(F.lit, CYRILLIC_SYLLABLES))).otherwise(
         F.array(*map(F.lit, LATIN_SYLLABLES))
     )
@@ -171,6 +205,7 @@ def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
         F.when(kind == "email", email)
         .when(kind == "address", address)
         .when(kind == "card", card)
+        .when(kind == "iban", F.concat(country, _iban_check(country, account), account))
         .when(kind == "phone", phone)
         .when(kind == "social", F.substring(digits, 1, 9))
         .when(kind == "family", family)
@@ -179,13 +214,17 @@ def _surrogate(kind: Column, plain: Column, draw: Column, key: str) -> Column:
 
 
 def _other_given(found: Column, key: str) -> Column:
-    """Another given name of the same script and gender; different names stay different."""
+    """Another given name of the same script and gender; different names stay different.
+
+    The key puts each list in an order of its own, in which the next name follows, so a name
+    whose surrogate is known tells nothing about others.
+    """
     result = found
     for names in GIVEN_NAMES:
-        listed = _listed(names)
-        step = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)) + 1
-        at = F.array_position(listed, found)
-        result = F.when(at > 0, F.element_at(listed, (F.pmod(at - 1 + step, F.lit(len(names))) + 1).cast("int"))).otherwise(result)
+        ordered = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        following = dict(zip(ordered, ordered[1:] + ordered[:1]))
+        at = F.array_position(_listed(names), found)
+        result = F.when(at > 0, F.element_at(_listed([following[name] for name in names]), at.cast("int"))).otherwise(result)
     return result
 
 
@@ -200,10 +239,19 @@ def _in_format(kind: Column, found: Column, surrogate: Column) -> Column:
             F.substring(surrogate, F.char_length(surrogate) - digits_from(i) + 1, F.lit(1)),
         ).otherwise(c),
     )
+    spaced = F.transform(
+        characters,
+        lambda c, i: F.when(c == " ", c).otherwise(
+            F.substring(surrogate, F.char_length(F.replace(F.substring(found, F.lit(1), i + 1), F.lit(" "))), F.lit(1))
+        ),
+    )
     capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.substring(surrogate, F.lit(2), F.char_length(surrogate)))
     name = F.when((found == F.upper(found)) & (F.char_length(found) > 1), F.upper(surrogate)).otherwise(capital)
     return (
-        F.when(kind.isin("card", "phone", "social"), F.array_join(filled, "")).when(kind == "family", name).otherwise(surrogate)
+        F.when(kind.isin("card", "phone", "social"), F.array_join(filled, ""))
+        .when(kind == "iban", F.array_join(spaced, ""))
+        .when(kind == "family", name)
+        .otherwise(surrogate)
     )
 
 
@@ -231,9 +279,25 @@ def _with_found(rows: DataFrame) -> DataFrame:
     return named.withColumn("found", F.regexp_extract_all(F.coalesce("body", F.lit("")), _pattern(F.col("names")), F.lit(0)))
 
 
+def _stage_sealed(values: DataFrame, name: str, key: str) -> DataFrame:
+    """``stage`` for a table with a ``plain`` column, which is written encrypted."""
+    cipher = F.unhex(F.substring(F.lit(key), -64, 64))
+    sealed = stage(values.withColumn("plain", F.aes_encrypt(F.col("plain").cast("binary"), cipher)), name)
+    return sealed.withColumn("plain", F.aes_decrypt("plain", cipher).cast("string"))
+
+
+def _hidden_key(spark: SparkSession, key: str) -> str:
+    """A key derived from ``key`` that explained plans of this session leave out."""
+    setting = "spark.sql.redaction.string.regex"
+    known = spark.conf.get(setting, None)
+    if REDACTED not in (known or ""):
+        spark.conf.set(setting, f"{known}|{REDACTED}" if known else REDACTED)
+    return "surrogate-key-" + hashlib.sha256(key.encode()).hexdigest()
+
+
 def assign_draws(values: DataFrame, key: str) -> DataFrame:
     """(kind, plain, draw) for the distinct ``values`` (kind, plain) that don't keep their first draw."""
-    drawn = stage(values.withColumn("draw", F.lit(0)), "surrogate-draws")
+    drawn = _stage_sealed(values.withColumn("draw", F.lit(0)), "surrogate-draws", key)
     for _ in range(MAX_ROUNDS):
         named = drawn.withColumn("surrogate", _surrogate(F.col("kind"), F.col("plain"), F.col("draw"), key))
         # The value with fewest draws keeps a surrogate; nobody gets a real value of the corpus.
@@ -241,7 +305,7 @@ def assign_draws(values: DataFrame, key: str) -> DataFrame:
         real = values.select("kind", F.col("plain").alias("surrogate"), F.lit(True).alias("real"))
         checked = named.join(owners, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
         clash = F.col("real").isNotNull() | (F.col("owner") != F.col("plain"))
-        state = stage(checked.select("kind", "plain", "draw", clash.alias("clash")), "surrogate-draws")
+        state = _stage_sealed(checked.select("kind", "plain", "draw", clash.alias("clash")), "surrogate-draws", key)
         if state.where("clash").isEmpty():
             return state.where("draw > 0").select("kind", "plain", "draw")
         drawn = state.select("kind", "plain", (F.col("draw") + F.col("clash").cast("int")).alias("draw"))
@@ -257,17 +321,18 @@ def replace_personal_data(
     Without one, a new key is made and forgotten. Null and empty texts stay as they are, and
     so does every character outside what is found. Rows may repeat or lack an id.
     """
-    key = key or secrets.token_hex(32)
-    mentions = stage(
+    key = _hidden_key(docs.sparkSession, key or secrets.token_hex(32))
+    mentions = _stage_sealed(
         _with_found(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body")))
         .select("id", F.explode(F.array_distinct("found")).alias("found"))
         .select("id", _entity(F.col("found")).alias("entity"))
         .select("id", "entity.*")
-        .where("kind <> 'given'")
+        .where("kind not in ('given', 'number')")
         .distinct(),
         "mentions",
+        key,
     )
-    draws = stage(assign_draws(mentions.select("kind", "plain").distinct(), key), "later-draws")
+    draws = _stage_sealed(assign_draws(mentions.select("kind", "plain").distinct(), key), "later-draws", key)
     entry = F.struct(F.concat_ws(":", "kind", "plain").alias("entity"), "draw")
     later = mentions.join(draws, ["kind", "plain"]).groupBy("id").agg(F.map_from_entries(F.collect_set(entry)).alias("draws"))
 
@@ -276,7 +341,7 @@ def replace_personal_data(
             drawn = F.coalesce(F.try_element_at("draws", F.concat_ws(":", entity["kind"], entity["plain"])), F.lit(0))
             new = _surrogate(entity["kind"], entity["plain"], drawn, key)
             given = _other_given(found, key)
-            return F.when(entity["kind"] == "given", given).otherwise(
+            return F.when(entity["kind"] == "given", given).when(entity["kind"] == "number", found).otherwise(
                 F.transform(F.array(new), lambda surrogate: _in_format(entity["kind"], found, surrogate))[0]
             )
 
