@@ -1,7 +1,8 @@
 """Passages that documents share, found by chaining seeds even where some words differ.
 
-Seeds are runs of a few words: of every window of consecutive runs, the one with the least
-hash. A seed that occurs in several documents links each of them to the first one, its
+Seeds are runs of a few words: a fixed share of all runs, chosen by their hash alone, so that
+changed words near a run don't matter, and the run with the least hash wherever a whole window
+has none of these. A seed that occurs in several documents links each of them to the first one, its
 source, so a passage that thousands share makes as many links and not their square. The
 links of two documents are chained in the order of both texts; a chain pays for gaps, and a
 Fenwick tree over the source's positions finds the best chain to continue. Chained stretches
@@ -26,23 +27,33 @@ from shopfloor.llm.words import hash_words, spaced_words, utf8, window_hashes
 
 MIN_WORDS = 50
 SEED_WORDS = 6
-SEED_WINDOW = 12
+# Share of all runs that are seeds.
+SEED_SHARE = 0.25
+# Runs in a row of which one at least is a seed; a passage of MIN_WORDS words has more.
+SEED_WINDOW = 40
 # What a word of gap takes from a chain, in seeds: 25 words in both texts cost as much as a seed gives.
 GAP_COST = 0.02
-# An aligned stretch goes on over words that differ while this share of its words agrees.
-MIN_IDENTITY = 0.8
-# Words beside the outer seeds that are aligned as well.
+# Words beside and between seeds belong to a passage when more than this share of them agrees.
+# It lies well below 0.8, as a few dozen words of a passage may hold more than their part of changes.
+PART_IDENTITY = 0.6
+# Words beside the outer seeds that are aligned as well. Longer gaps than two margins cut a chain.
 MARGIN_WORDS = 40
 
 
 def find_seeds(hashes: np.ndarray, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's seeds; texts shorter than a window have the least run of all."""
+    """Positions and hashes of a text's seeds; texts shorter than a window have one at least."""
     runs = window_hashes(hashes, seed_words)
     if not len(runs):
         return np.empty(0, np.int64), runs
     width = min(window, len(runs))
-    at = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1) + np.arange(len(runs) - width + 1)
-    at = np.unique(at)
+    chosen = np.flatnonzero(runs < np.uint64(SEED_SHARE * 2**64))
+    edges = np.concatenate([[-1], chosen, [len(runs)]])
+    found = [chosen]
+    for i in np.flatnonzero(np.diff(edges) > width):
+        bare = runs[edges[i] + 1 : edges[i + 1]]
+        least = np.lib.stride_tricks.sliding_window_view(bare, width).argmin(axis=1) + np.arange(len(bare) - width + 1)
+        found.append(edges[i] + 1 + np.unique(least))
+    at = np.sort(np.concatenate(found))
     return at, runs[at]
 
 
@@ -100,10 +111,10 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
 
 def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How far two texts go on alike from their start: words, and those that agree."""
-    n = min(len(a), len(b))
-    same = np.cumsum(a[:n] == b[:n])
-    good = np.flatnonzero((a[:n] == b[:n]) & (same >= MIN_IDENTITY * np.arange(1, n + 1)))
-    return (int(good[-1]) + 1, int(same[good[-1]])) if len(good) else (0, 0)
+    n = min(len(a), len(b), MARGIN_WORDS)
+    same = np.concatenate([[0], np.cumsum(a[:n] == b[:n])])
+    stop = int(np.argmax(same - PART_IDENTITY * np.arange(n + 1)))
+    return stop, int(same[stop])
 
 
 def align_chain(
@@ -112,12 +123,15 @@ def align_chain(
     """Stretches (start, stop, agreeing words) of ``ours`` that a chain shares with ``theirs``.
 
     ``xs`` and ``ys`` are the seeds' positions. The chain is cut where words between two
-    seeds agree too little.
+    seeds agree too little or are too many to compare; both sides then reach into the gap.
     """
+
+    def begin(x: int, y: int) -> tuple[int, int]:
+        back, same = _reach(ours[max(0, x - MARGIN_WORDS) : x][::-1], theirs[max(0, y - MARGIN_WORDS) : y][::-1])
+        return x - back, seed_words + same
+
     found = []
-    start, agree = xs[0], seed_words
-    back, same = _reach(ours[max(0, start - MARGIN_WORDS) : start][::-1], theirs[max(0, ys[0] - MARGIN_WORDS) : ys[0]][::-1])
-    start, agree = start - back, agree + same
+    start, agree = begin(xs[0], ys[0])
     for x, y, next_x, next_y in zip(xs, ys, [*xs[1:], None], [*ys[1:], None]):
         x, y = x + seed_words, y + seed_words
         if next_x is not None:
@@ -125,14 +139,15 @@ def align_chain(
                 agree += next_x + seed_words - x
                 continue
             between = ours[x : max(x, next_x)], theirs[y : max(y, next_y)]
-            same = _agreeing(*between)
-            if same >= (2 * MIN_IDENTITY - 1) * max(map(len, between)) or max(map(len, between)) <= seed_words:
+            longest = max(map(len, between))
+            same = _agreeing(*between) if longest <= 2 * MARGIN_WORDS else 0
+            if longest <= seed_words or same >= PART_IDENTITY * longest:
                 agree += same + next_x + seed_words - max(x, next_x)
                 continue
-        on, same = _reach(ours[x : x + MARGIN_WORDS], theirs[y : y + MARGIN_WORDS])
+        on, same = _reach(ours[x:], theirs[y:])
         found.append((start, x + on, agree + same))
         if next_x is not None:
-            start, agree = next_x, seed_words
+            start, agree = begin(next_x, next_y)
     return found
 
 
