@@ -29,8 +29,8 @@ MIN_WORDS = 50
 SEED_WORDS = 6
 # Share of all runs that are seeds.
 SEED_SHARE = 0.25
-# Runs in a row of which one at least is a seed; a passage of MIN_WORDS words has more.
-SEED_WINDOW = 40
+# Runs in a row of which one at least is a seed, so that single lines of a passage have one as well.
+SEED_WINDOW = 12
 # What a word of gap takes from a chain, in seeds: 25 words in both texts cost as much as a seed gives.
 GAP_COST = 0.02
 # Words beside and between seeds belong to a passage when more than this share of them agrees.
