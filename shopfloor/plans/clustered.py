@@ -12,8 +12,10 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,16 @@ def _write_slices(rows: DataFrame, columns: tuple[str, ...], home: str, n_slices
 
 def _placed(rows: DataFrame, columns: tuple[str, ...], slices: list[dict]) -> DataFrame:
     """New ``rows`` with the number of the slice whose range each belongs to."""
-    lows = [part["low"] for part in slices]
+    # Plain texts compare faster than the lists of a key: a mark before each value puts it after NULL.
+    lows = [tuple("\x01" + value if known else "" for known, value in part["low"]) for part in slices]
+
+    def marked(column: pa.Array) -> list[str]:
+        return pc.fill_null(pc.binary_join_element_wise("\x01", column.cast(pa.string()), ""), "").to_pylist()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch.column(name).to_pylist() for name in columns))
-            found = [max(0, bisect_right(lows, _key(key)) - 1) for key in keys]
+            keys = zip(*(marked(batch.column(name)) for name in columns))
+            found = [max(0, bisect_right(lows, key) - 1) for key in keys]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int32())], [*batch.schema.names, "slice"])
 
     return rows.select(*STORE_SALES.column_names).mapInArrow(place, f"{_SALES}, slice int")
@@ -127,17 +133,34 @@ class ClusteredSales:
         self.log.commit(spark, version + 1, {"copies": copies, "loads": [*state["loads"], *new]})
         return len(new)
 
+    def _numbered(self, spark: SparkSession, copy: str, paths: dict[int, str]) -> DataFrame:
+        """Rows of the slices in ``paths``, each with the number of its slice.
+
+        The names of a slice's folders are read as numbers, once for each file; taking them from
+        the path of every row costs more than sorting the rows.
+        """
+        runs: dict[str, list[tuple[int, int, int]]] = {}
+        for number, path in sorted(paths.items()):
+            run, *folders = path.split("/")
+            runs.setdefault(run, []).append((*(int(folder.split("=")[1]) for folder in folders), number))
+        found = []
+        for run, places in runs.items():
+            home = f"{self._home(copy)}/{run}"
+            # One row for each slice that is rewritten.
+            numbers = spark.createDataFrame(places, "slice int, part int, number int")
+            rows = spark.read.schema(f"{_SALES}, slice int, part int").option("basePath", home).parquet(
+                *(f"{home}/slice={old}/part={part}" for old, part, _ in places)
+            )
+            found.append(rows.join(F.broadcast(numbers), ["slice", "part"]))
+        return reduce(DataFrame.unionByName, found).select(*STORE_SALES.column_names, F.col("number").alias("slice"))
+
     def _merge(self, spark: SparkSession, copy: str, slices: list[dict], rows: DataFrame) -> list[dict]:
         rows = _placed(rows, COPIES[copy], slices)
         touched = {row.slice for row in rows.select("slice").distinct().collect()}
         if not touched:
             return slices
         if slices:
-            numbers = spark.createDataFrame([(slices[i]["path"], i) for i in sorted(touched)], "path string, slice int")
-            path = F.regexp_extract("_metadata.file_path", "([^/]+/slice=[0-9]+/part=[0-9]+)/[^/]+$", 1)
-            old = self._read(spark, copy, [slices[i] for i in sorted(touched)]).select("*", path.alias("path"))
-            # One row for each slice that is rewritten.
-            rows = rows.unionByName(old.join(F.broadcast(numbers), "path").drop("path"))
+            rows = rows.unionByName(self._numbered(spark, copy, {i: slices[i]["path"] for i in touched}))
         kept = [part for i, part in enumerate(slices) if i not in touched]
         return _in_order(kept + _write_slices(rows, COPIES[copy], self._home(copy)))
 

@@ -81,3 +81,21 @@ def test_a_load_rewrites_only_slices_it_touches(spark, tmp_path):
         assert len(kept) >= len(before[copy]) - 2
         assert rows(clustered.read(spark, copy)) == rows(sales.unionByName(one))
     assert clustered.refresh(spark, target) == 0
+
+
+def test_slices_of_several_runs_keep_their_numbers(spark, tmp_path):
+    # Sales made up for the test.
+    sales = spark.range(400).selectExpr(
+        "cast(id as string) sale_id", "date'2024-01-01' sale_date", "concat('S', id % 9) store_id", "'P1' product_id", "1 quantity"
+    )
+    clustered = ClusteredSales(f"{tmp_path}/copies")
+    paths = []
+    for part in (sales.where("store_id < 'S4'"), sales.where("store_id >= 'S4'")):
+        clustered.build(spark, part, n_slices=4)
+        paths += [found["path"] for found in clustered.slices(spark, STORE_DATE)]
+    assert len({path.split("/")[0] for path in paths}) == 2
+    numbered = clustered._numbered(spark, STORE_DATE, dict(enumerate(paths)))
+    expected = [(*row, i) for i, path in enumerate(paths) for row in rows(clustered._read(spark, STORE_DATE, [{"path": path}]))]
+    assert rows(numbered) == sorted(expected, key=repr) and len(expected) == 400
+    # Taking the number from the path of each row would dominate a merge.
+    assert "file_path" not in numbered._jdf.queryExecution().toString()
