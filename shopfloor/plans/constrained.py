@@ -29,6 +29,19 @@ def check_rows(rows: DataFrame, spec: TableSpec, loaded: dict[str, DataFrame]) -
     return rows.select(*spec.column_names, "copies", reason.alias("reason"))
 
 
+def split_rivals(rows: DataFrame, key: str, location: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct ``rows`` whose key no other row has, and those that may share theirs.
+
+    Only hashes of the keys are shuffled to tell them apart, so choosing among rows that share
+    a key moves few whole rows. Keys with equal hashes count as shared, which does no harm.
+    """
+    place = F.xxhash64(key).alias("place")
+    rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("place").write.mode("errorifexists").parquet(location)
+    shared = broadcast_if_bounded(rows.sparkSession.read.schema("place long").parquet(location))
+    same = F.xxhash64(rows[key]) == shared["place"]
+    return rows.join(shared, same, "left_anti"), rows.join(shared, same, "left_semi")
+
+
 def load_constrained_tables(spark: SparkSession, source: "str | RetailTables", namespace: str = "constrained") -> DataFrame:
     """Write the five tables with only rows that satisfy every key, reference and length limit.
 
@@ -45,18 +58,20 @@ def load_constrained_tables(spark: SparkSession, source: "str | RetailTables", n
         staged = f"{base}/_checked/{spec.name}"
         check_rows(t.table(spec.name), spec, loaded).write.mode("errorifexists").parquet(staged)
         checked = spark.read.parquet(staged)
+        passing = checked.where(F.col("reason").isNull())
+        single, rivals = split_rivals(passing, spec.key, f"{base}/_rivals/{spec.name}")
         others = [name for name in spec.column_names if name != spec.key]
-        winners = first_per_key(checked.where(F.col("reason").isNull()), spec.key, others).select(*spec.column_names)
-        table = replace_table(spark, winners, f"{namespace}.{spec.name}", f"{base}/{spec.name}")
+        winners = first_per_key(rivals, spec.key, others).select(*spec.column_names)
+        kept = single.select(*spec.column_names).unionByName(winners)
+        table = replace_table(spark, kept, f"{namespace}.{spec.name}", f"{base}/{spec.name}")
         loaded[spec.name] = table
 
-        winner = table.select(F.col(spec.key), F.struct(*others).alias("winner"))
-        won = F.col("reason").isNull() & F.col("winner").eqNullSafe(F.struct(*others))
-        left = checked.join(winner, spec.key, "left").select(
-            *spec.column_names,
-            F.coalesce("reason", F.lit(REPEATED)).alias("reason"),
-            (F.col("copies") - won.cast("int")).alias("copies"),
+        winner = winners.select(F.col(spec.key), F.struct(*others).alias("winner"))
+        won = F.col("winner").eqNullSafe(F.struct(*others)).cast("int")
+        repeats = single.withColumn("copies", F.col("copies") - 1).unionByName(
+            rivals.join(winner, spec.key).withColumn("copies", F.col("copies") - won).drop("winner")
         )
+        left = checked.where(F.col("reason").isNotNull()).unionByName(repeats.withColumn("reason", F.lit(REPEATED)))
         quarantine = replace_table(
             spark, left.where("copies > 0"), f"{namespace}.{spec.name}_quarantine", f"{base}/{spec.name}_quarantine"
         )

@@ -93,6 +93,16 @@ def test_constrained_load_cascades(spark):
     ]
 
 
+def test_only_rows_that_may_share_a_key_are_compared(spark, tmp_path):
+    checked = spark.createDataFrame([("A", 1), ("B", 1), ("B", 2), ("B", None), ("C", None)], "key string, value int")
+    single, rivals = constrained.split_rivals(checked, "key", f"{tmp_path}/rivals")
+    assert rows(single) == [("A", 1), ("C", None)]
+    assert rows(rivals) == [("B", 1), ("B", 2), ("B", None)]
+    # Whole rows stay where they are.
+    for part in (single, rivals):
+        assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeat_claim_sales(spark):
     t = edge_tables(spark, store_sales=[*SALES, SALES[0]], warranty_claims=[*CLAIMS, CLAIMS[0], ("K9", None, None, None)])
     assert rows(durability.repeat_claim_sales(spark, t)) == [("P1", "One", 1, 1, 1.0, 2)]
