@@ -88,6 +88,14 @@ def stores_without_claims_count(spark: SparkSession, source: "str | RetailTables
     return stores_without_claims(spark, source).agg(F.count(F.lit(1)).alias("n_stores"))
 
 
+STORES_WITHOUT_CLAIMS_COUNT_SQL = """
+SELECT COUNT(*) AS n_stores FROM stores
+WHERE NOT EXISTS (
+  SELECT 1 FROM store_sales JOIN warranty_claims USING (sale_id) WHERE store_sales.store_id = stores.store_id
+)
+"""
+
+
 def claim_status_share(spark: SparkSession, source: "str | RetailTables", status: str = "Warranty Void") -> DataFrame:
     """Percentage of claims in ``status`` over claims that carry a claim date (one pass)."""
     t = as_tables(spark, source)
@@ -192,6 +200,16 @@ def top_category_by_claims(
     return best.where(F.col("claims") == F.col("_top")).select("claims", "category_name")
 
 
+TOP_CATEGORY_BY_CLAIMS_SQL = """
+WITH filed AS (
+  SELECT COUNT(*) AS claims, category_name
+  FROM warranty_claims JOIN store_sales USING (sale_id) JOIN products USING (product_id) JOIN categories USING (category_id)
+  WHERE claim_date > DATE '2023-01-01' GROUP BY category_name
+)
+SELECT claims, category_name FROM filed WHERE claims = (SELECT MAX(claims) FROM filed)
+"""
+
+
 def claim_rate_per_country(spark: SparkSession, source: "str | RetailTables") -> DataFrame:
     """Claims per hundred units over claimed sales, per country (a sale's units count once per claim)."""
     t = as_tables(spark, source)
