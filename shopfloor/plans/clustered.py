@@ -4,7 +4,9 @@ A copy is a list of slices: files of sorted rows whose ranges follow each other.
 with the first and last key of each slice, is small and stored in numbered versions. A read
 opens only slices that may hold its rows. A load rewrites only slices that its rows fall
 into, and writes them anew beside the old ones, so readers of the older version go on
-undisturbed. A value with very many rows spreads over several slices, in order of sale ids.
+undisturbed. A slice takes in new rows as a whole until its room is used up; only then is it
+cut anew, which takes further passes over its rows. A value with very many rows spreads over
+several slices, in order of sale ids.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans.loads import LoadTarget, load_sale_lines, sale_target
@@ -29,6 +31,8 @@ from shopfloor.versions import VersionLog
 STORE_DATE, PRODUCT = "store_date", "product"
 # The sale id comes last, so that rows with one value of the other columns can be split.
 COPIES = {STORE_DATE: ("store_id", "sale_date", "sale_id"), PRODUCT: ("product_id", "sale_date", "sale_id")}
+# A slice has room for a tenth of its rows, so that the task that writes it stays about as large.
+ROOM = 10
 
 
 _SALES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORE_SALES.schema)
@@ -39,6 +43,12 @@ def _key(values) -> list[list]:
     return [[value is not None, "" if value is None else str(value)] for value in values]
 
 
+def _write_sorted(spread: DataFrame, columns: tuple[str, ...], path: str) -> None:
+    """Write a file for each partition and old slice of ``spread``, in folders named after both."""
+    parts = spread.withColumn("part", F.spark_partition_id()).sortWithinPartitions("slice", "part", *columns)
+    parts.write.mode("errorifexists").partitionBy("slice", "part").parquet(path)
+
+
 def _write_slices(rows: DataFrame, columns: tuple[str, ...], home: str, n_slices: int | None = None) -> list[dict]:
     """Write ``rows`` (with ``slice``, the old slice they belong to) sorted; describe the new slices.
 
@@ -48,15 +58,38 @@ def _write_slices(rows: DataFrame, columns: tuple[str, ...], home: str, n_slices
     run = run_id()
     order = ["slice", *columns]
     spread = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
-    parts = spread.withColumn("part", F.spark_partition_id()).sortWithinPartitions("slice", "part", *columns)
-    parts.write.mode("errorifexists").partitionBy("slice", "part").parquet(f"{home}/{run}")
+    _write_sorted(spread, columns, f"{home}/{run}")
     written = rows.sparkSession.read.schema(f"{_SALES}, slice int, part int").parquet(f"{home}/{run}")
-    key = F.struct(*columns)
-    found = written.groupBy("slice", "part").agg(F.min(key).alias("low"), F.max(key).alias("high"))
     # One row for each slice written.
     return [
-        {"path": f"{run}/slice={row.slice}/part={row.part}", "low": _key(row.low), "high": _key(row.high)}
-        for row in found.collect()
+        {
+            "path": f"{run}/slice={row.slice}/part={row.part}",
+            "low": _key(row.low),
+            "high": _key(row.high),
+            "room": row.n_rows // ROOM,
+        }
+        for row in _extents(written.groupBy("slice", "part"), columns).collect()
+    ]
+
+
+def _extents(groups: GroupedData, columns: tuple[str, ...]) -> DataFrame:
+    """First and last key and number of rows of each group."""
+    key = F.struct(*columns)
+    return groups.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def _extend_slices(rows: DataFrame, columns: tuple[str, ...], home: str, slices: list[dict], added: list[Row]) -> list[dict]:
+    """Write each old slice in ``rows`` as one new slice; describe them from the old ones and what was ``added``."""
+    run = run_id()
+    _write_sorted(rows.repartitionById(len(slices), F.col("slice")), columns, f"{home}/{run}")
+    return [
+        {
+            "path": f"{run}/slice={new.slice}/part={new.slice}",
+            "low": min(slices[new.slice]["low"], _key(new.low)),
+            "high": max(slices[new.slice]["high"], _key(new.high)),
+            "room": slices[new.slice]["room"] - new.n_rows,
+        }
+        for new in added
     ]
 
 
@@ -155,14 +188,28 @@ class ClusteredSales:
         return reduce(DataFrame.unionByName, found).select(*STORE_SALES.column_names, F.col("number").alias("slice"))
 
     def _merge(self, spark: SparkSession, copy: str, slices: list[dict], rows: DataFrame) -> list[dict]:
-        rows = _placed(rows, COPIES[copy], slices)
-        touched = {row.slice for row in rows.select("slice").distinct().collect()}
-        if not touched:
-            return slices
-        if slices:
-            rows = rows.unionByName(self._numbered(spark, copy, {i: slices[i]["path"] for i in touched}))
-        kept = [part for i, part in enumerate(slices) if i not in touched]
-        return _in_order(kept + _write_slices(rows, COPIES[copy], self._home(copy)))
+        columns, home = COPIES[copy], self._home(copy)
+        rows = _placed(rows, columns, slices)
+        # One row for each slice that new rows fall into.
+        added = _extents(rows.groupBy("slice"), columns).collect()
+        if not slices:
+            return _in_order(_write_slices(rows, columns, home)) if added else slices
+        # Slices written before room was noted have none.
+        fitting = [new for new in added if new.n_rows <= slices[new.slice].get("room", 0)]
+        full = [new for new in added if new.n_rows > slices[new.slice].get("room", 0)]
+
+        def merged(touched: list[Row]) -> DataFrame:
+            numbers = [new.slice for new in touched]
+            old = self._numbered(spark, copy, {i: slices[i]["path"] for i in numbers})
+            return rows.where(F.col("slice").isin(numbers)).unionByName(old)
+
+        touched = {new.slice for new in added}
+        result = [part for i, part in enumerate(slices) if i not in touched]
+        if fitting:
+            result += _extend_slices(merged(fitting), columns, home, slices, fitting)
+        if full:
+            result += _write_slices(merged(full), columns, home)
+        return _in_order(result)
 
 
 def _in_order(slices: list[dict]) -> list[dict]:

@@ -1,11 +1,13 @@
 """Clustered copies of the sales: current after loads, few slices rewritten, few opened by reads."""
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.plans import facts, loads
-from shopfloor.plans.clustered import COPIES, PRODUCT, STORE_DATE, ClusteredSales, refresh_clustered_sales
+from shopfloor.plans.clustered import COPIES, PRODUCT, STORE_DATE, ClusteredSales, _key, refresh_clustered_sales
 from shopfloor.plans.loads import LoadTarget
 from shopfloor.schema import STORE_SALES
 from shopfloor.sources.tables import read_retail_tables
@@ -99,3 +101,63 @@ def test_slices_of_several_runs_keep_their_numbers(spark, tmp_path):
     assert rows(numbered) == sorted(expected, key=repr) and len(expected) == 400
     # Taking the number from the path of each row would dominate a merge.
     assert "file_path" not in numbered._jdf.queryExecution().toString()
+
+
+class HeldLoads:
+    """Loads by name, each with the sales it brought."""
+
+    def __init__(self):
+        self.held = {}
+
+    def loads(self, spark):
+        return list(self.held)
+
+    def rows(self, spark, names):
+        return reduce(DataFrame.unionByName, (self.held[name] for name in names))
+
+
+def made_up_sales(spark, n, prefix):
+    """Sales made up for the test: some have no store, date or product, and each id occurs twice."""
+    return spark.range(n).select(
+        F.format_string(f"{prefix}%05d", F.expr("id div 2")).alias("sale_id"),
+        F.expr("if(id % 50 = 0, null, date'2024-01-01' + cast(id % 300 as int))").alias("sale_date"),
+        F.expr("if(id % 71 = 0, null, concat('S', id % 40))").alias("store_id"),
+        F.expr("if(id % 31 = 0, null, concat('P', id % 30))").alias("product_id"),
+        F.lit(1).alias("quantity"),
+    )
+
+
+def test_small_loads_do_not_split_slices(spark, tmp_path):
+    clustered, target = ClusteredSales(f"{tmp_path}/copies"), HeldLoads()
+    expected = made_up_sales(spark, 4000, "A")
+    clustered.build(spark, expected, n_slices=10)
+    n_slices = {copy: len(clustered.slices(spark, copy)) for copy in COPIES}
+
+    def refresh(name, n):
+        nonlocal expected
+        target.held[name] = made_up_sales(spark, n, name)
+        expected = expected.unionByName(target.held[name])
+        assert clustered.refresh(spark, target) == 1
+        for copy, columns in COPIES.items():
+            slices = clustered.slices(spark, copy)
+            assert rows(clustered.read(spark, copy)) == rows(expected)
+            bounds = [bound for part in slices for bound in (part["low"], part["high"])]
+            assert bounds == sorted(bounds), "slices overlap"
+            part = slices[len(slices) // 2]
+            keys = sorted(_key(row) for row in clustered._read(spark, copy, [part]).select(*columns).collect())
+            assert (part["low"], part["high"]) == (keys[0], keys[-1])
+        return {copy: len(clustered.slices(spark, copy)) for copy in COPIES}
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert refresh("B", 100) == n_slices
+        # Beyond their room, slices are cut anew, and so are those of versions that note no room.
+        grown = refresh("C", 2000)
+        assert all(grown[copy] > n_slices[copy] for copy in COPIES)
+        version, state = clustered.log.latest(spark)
+        for part in (part for slices in state["copies"].values() for part in slices):
+            del part["room"]
+        clustered.log.commit(spark, version + 1, state)
+        refresh("D", 10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
