load_constrained_tables: group only rows that share a key

Symptom: Every table was grouped by all its columns to count copies, so each task held whole rows in a hash table and spilled once these outgrew its memory.
Evidence: With 6.5 million sales and a 1 GB heap, that grouping spilled 305 MB, all of the job's spill; with more memory it was the largest use of memory in a task, at 134 MB.
Fix: Rows are checked as they are read. Only hashes of keys are grouped for all rows, and whole rows only where several have the same key.
Effect: at 1 GB of input CPU 1403 -> 835 s, shuffle 3.90 -> 1.77 GB, spill 1.78 -> 0.00 GB, read 8.24 -> 5.47 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 6174 -> 3835 s, shuffle 23.89 -> 10.74 GB, spill 10.29 -> 0.00 GB, read 50.38 -> 32.99 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 1569 -> 903 s, shuffle 3.61 -> 1.66 GB, spill 1.72 -> 0.00 GB, read 8.11 -> 5.29 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from shopfloor.operators.dedupe import first_per_key
 from shopfloor.operators.joins import broadcast_if_bounded
 from shopfloor.schema import RETAIL_TABLES, TableSpec
-from shopfloor.sources.tables import RetailTables, as_tables
+from shopfloor.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, RetailTables, as_tables, fits_broadcast
 from shopfloor.storage import new_location, replace_table
 
 REPEATED = "repeated_key"
 
 
 def check_rows(rows: DataFrame, spec: TableSpec, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows with their number of ``copies`` and the ``reason`` why they can't be loaded, or NULL."""
-    rows = rows.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("copies"))
+    """All rows with the ``reason`` why they can't be loaded, or NULL."""
     reason = F.when(F.col(spec.key).isNull(), f"missing_{spec.key}")
     for name, limit in spec.limits().items():
         reason = reason.when(F.char_length(name) > limit, f"{name}_too_long")
@@ -26,20 +25,28 @@ def check_rows(rows: DataFrame, spec: TableSpec, loaded: dict[str, DataFrame]) -
         parents = loaded[parent].select(F.col(parent_key).alias(name), F.lit(True).alias(f"has_{name}"))
         rows = rows.join(broadcast_if_bounded(parents), name, "left")
         reason = reason.when(F.col(name).isNotNull() & F.col(f"has_{name}").isNull(), f"unknown_{name}")
-    return rows.select(*spec.column_names, "copies", reason.alias("reason"))
+    return rows.select(*spec.column_names, reason.alias("reason"))
 
 
 def split_rivals(rows: DataFrame, key: str, location: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct ``rows`` whose key no other row has, and those that may share theirs.
+    """Those ``rows`` whose key no other row has, and those that may share theirs.
 
-    Only hashes of the keys are shuffled to tell them apart, so choosing among rows that share
-    a key moves few whole rows. Keys with equal hashes count as shared, which does no harm.
+    Only hashes of the keys are shuffled to tell them apart, so counting copies and choosing
+    among rows that share a key hold and move few whole rows. Keys with equal hashes count as
+    shared, which does no harm.
     """
     place = F.xxhash64(key).alias("place")
-    rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("place").write.mode("errorifexists").parquet(location)
-    shared = broadcast_if_bounded(rows.sparkSession.read.schema("place long").parquet(location))
+    places = f"{location}/places"
+    rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("place").write.mode("errorifexists").parquet(places)
+    shared = rows.sparkSession.read.schema("place long").parquet(places)
     same = F.xxhash64(rows[key]) == shared["place"]
-    return rows.join(shared, same, "left_anti"), rows.join(shared, same, "left_semi")
+    if fits_broadcast(shared, DEFAULT_BROADCAST_MAX_ROWS):
+        return rows.join(F.broadcast(shared), same, "left_anti"), rows.join(F.broadcast(shared), same, "left_semi")
+    # Each use of a shuffled join would move all rows again, so its outcome is stored.
+    marked = f"{location}/marked"
+    rows.join(shared, same, "left").write.mode("errorifexists").parquet(marked)
+    stored = rows.sparkSession.read.parquet(marked)
+    return stored.where("place IS NULL").drop("place"), stored.where("place IS NOT NULL").drop("place")
 
 
 def load_constrained_tables(spark: SparkSession, source: "str | RetailTables", namespace: str = "constrained") -> DataFrame:
@@ -58,26 +65,29 @@ def load_constrained_tables(spark: SparkSession, source: "str | RetailTables", n
         staged = f"{base}/_checked/{spec.name}"
         check_rows(t.table(spec.name), spec, loaded).write.mode("errorifexists").parquet(staged)
         checked = spark.read.parquet(staged)
-        passing = checked.where(F.col("reason").isNull())
-        single, rivals = split_rivals(passing, spec.key, f"{base}/_rivals/{spec.name}")
+        single, rivals = split_rivals(checked, spec.key, f"{base}/_shared/{spec.name}")
+        counted = f"{base}/_rivals/{spec.name}"
+        rivals.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("copies")).write.mode("errorifexists").parquet(counted)
+        rivals = spark.read.parquet(counted)
+        passes = F.col("reason").isNull()
+        passing = rivals.where(passes)
         others = [name for name in spec.column_names if name != spec.key]
-        winners = first_per_key(rivals, spec.key, others).select(*spec.column_names)
-        kept = single.select(*spec.column_names).unionByName(winners)
+        winners = first_per_key(passing, spec.key, others).select(*spec.column_names)
+        kept = single.where(passes).select(*spec.column_names).unionByName(winners)
         table = replace_table(spark, kept, f"{namespace}.{spec.name}", f"{base}/{spec.name}")
         loaded[spec.name] = table
 
         winner = winners.select(F.col(spec.key), F.struct(*others).alias("winner"))
         won = F.col("winner").eqNullSafe(F.struct(*others)).cast("int")
-        repeats = single.withColumn("copies", F.col("copies") - 1).unionByName(
-            rivals.join(winner, spec.key).withColumn("copies", F.col("copies") - won).drop("winner")
-        )
-        left = checked.where(F.col("reason").isNotNull()).unionByName(repeats.withColumn("reason", F.lit(REPEATED)))
+        repeats = passing.join(winner, spec.key).withColumn("copies", F.col("copies") - won).drop("winner")
+        rejected = single.withColumn("copies", F.lit(1).cast("long")).unionByName(rivals).where(~passes)
+        left = rejected.unionByName(repeats.withColumn("reason", F.lit(REPEATED)))
         quarantine = replace_table(
             spark, left.where("copies > 0"), f"{namespace}.{spec.name}_quarantine", f"{base}/{spec.name}_quarantine"
         )
         repeated = F.col("reason") == REPEATED
         parts = (
-            checked.select(F.lit("n_read").alias("outcome"), F.col("copies").alias("n")),
+            checked.select(F.lit("n_read").alias("outcome"), F.lit(1).cast("long").alias("n")),
             quarantine.select(F.when(repeated, "n_repeated").otherwise("n_rejected").alias("outcome"), F.col("copies").alias("n")),
             table.select(F.lit("n_loaded").alias("outcome"), F.lit(1).cast("long").alias("n")),
         )

@@ -6,7 +6,7 @@ import pytest
 
 from shopfloor.plans import constrained, durability, nightly, trends
 from shopfloor.plans.loads import LoadTarget
-from shopfloor.schema import CLAIM_FEED, SALE_FEED, SPECS
+from shopfloor.schema import CLAIM_FEED, SALE_FEED, SPECS, STORE_SALES
 from tests.edge_fixture import CATEGORIES, CLAIMS, PRODUCTS, SALES, STORES, edge_tables
 from tests.helpers import assert_matches_sql, data_dir
 
@@ -103,6 +103,36 @@ def test_only_rows_that_may_share_a_key_are_compared(spark, tmp_path):
         assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_shared_keys_are_marked_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(constrained, "fits_broadcast", lambda *_: False)
+    checked = spark.createDataFrame([("A", 1), ("B", 1), ("B", 1), (None, 2), (None, None)], "key string, value int")
+    single, rivals = constrained.split_rivals(checked, "key", f"{tmp_path}/rivals")
+    assert rows(single) == [("A", 1)]
+    assert rows(rivals) == [("B", 1), ("B", 1), (None, 2), (None, None)]
+    assert all("Join" not in part._jdf.queryExecution().executedPlan().toString() for part in (single, rivals))
+
+
+def test_only_rows_that_may_share_a_key_are_grouped(spark):
+    # Sales made up for the test: exact copies, conflicting versions and missing ids, some of them rejected.
+    sales = [
+        *[("A", None, "S1", "P1", 1)] * 3, *[("B", None, "S1", "P1", 1)] * 2, ("B", None, None, None, 2), ("C", None, None, None, None),
+        *[("D", None, "gone", None, 1)] * 2, ("D", None, "S1", None, 1), ("E", None, "gone", None, 1), *[(None, None, None, None, 1)] * 2,
+    ]
+    t = edge_tables(spark, store_sales=sales, warranty_claims=[])
+    outcome = constrained.load_constrained_tables(spark, t, "grouped").where("table_name = 'store_sales'")
+    assert rows(outcome) == [("store_sales", 13, 5, 4, 4)]
+    assert rows(spark.table("grouped.store_sales").select("sale_id", "quantity")) == [("A", 1), ("B", 2), ("C", None), ("D", 1)]
+    assert rows(spark.table("grouped.store_sales_quarantine").select("sale_id", "quantity", "reason", "copies")) == [
+        ("A", 1, "repeated_key", 2),
+        ("B", 1, "repeated_key", 2),
+        ("D", 1, "unknown_store_id", 2),
+        ("E", 1, "unknown_store_id", 1),
+        (None, 1, "missing_sale_id", 2),
+    ]
+    checked = constrained.check_rows(t.sales, STORE_SALES, {"stores": t.stores, "products": t.products})
+    assert "Aggregate" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeat_claim_sales(spark):
     t = edge_tables(spark, store_sales=[*SALES, SALES[0]], warranty_claims=[*CLAIMS, CLAIMS[0], ("K9", None, None, None)])
     assert rows(durability.repeat_claim_sales(spark, t)) == [("P1", "One", 1, 1, 1.0, 2)]
